@@ -1,0 +1,23 @@
+"""Size-checked access to small dimension tables (word lists, term lists).
+
+A dimension is inlined into the plan as a literal, or broadcast, only after its
+row count has been checked against a bound; callers fall back to a shuffle join
+beyond it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Row
+
+# Inline at most this many rows as plan literals.
+INLINE_ROW_LIMIT = 200_000
+
+
+def bounded_rows(df: DataFrame, limit: int = INLINE_ROW_LIMIT) -> list[Row] | None:
+    """The rows of ``df`` when there are at most ``limit``, else ``None``.
+
+    Reads at most ``limit + 1`` rows, so an unexpectedly large table is never
+    pulled whole to the driver.
+    """
+    rows = df.limit(limit + 1).collect()
+    return rows if len(rows) <= limit else None
