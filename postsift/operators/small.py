@@ -7,7 +7,10 @@ beyond it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+import json
+
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
 # Inline at most this many rows as plan literals.
 INLINE_ROW_LIMIT = 200_000
@@ -21,3 +24,17 @@ def bounded_rows(df: DataFrame, limit: int = INLINE_ROW_LIMIT) -> list[Row] | No
     """
     rows = df.limit(limit + 1).collect()
     return rows if len(rows) <= limit else None
+
+
+def map_literal(pairs: dict, value_type: str) -> Column:
+    """A ``map<string, value_type>`` constant.
+
+    Written as one JSON string that the optimizer folds into a single literal,
+    so a list of thousands of entries costs one plan node, not thousands.
+    """
+    return F.from_json(F.lit(json.dumps(pairs, ensure_ascii=False)), f"map<string,{value_type}>")
+
+
+def array_literal(values: list[str]) -> Column:
+    """An ``array<string>`` constant, folded like ``map_literal``."""
+    return F.from_json(F.lit(json.dumps(values, ensure_ascii=False)), "array<string>")
