@@ -171,3 +171,16 @@ SELECT post_id,
        CASE WHEN text IS NULL THEN NULL
             ELSE string_split(regexp_replace(text, {_BLANK_EDGES}, '', 'g'), ' ') END AS tokens
 FROM {DISTINCT_TEXTS_SQL}"""
+
+
+def word_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(word, n)``: non-empty single-space tokens of every post's trimmed text."""
+    from postsift.operators.archive import word_counts
+    return word_counts(_texts(spark, tables_dir))
+
+
+WORD_FREQUENCIES_SQL = f"""
+SELECT word, count(*) AS n FROM (
+  SELECT unnest(string_split(regexp_replace(text, {_BLANK_EDGES}, '', 'g'), ' ')) AS word
+  FROM {DISTINCT_TEXTS_SQL} WHERE text IS NOT NULL)
+WHERE word <> '' GROUP BY word"""

@@ -16,6 +16,9 @@ from postsift.operators.archive import split_lines
 from postsift.sources import landing as L
 from postsift.streaming.common import batch_dir
 
+# The fixed layout of Spark's binaryFile source.
+BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def _qualified(spark: SparkSession, path: str) -> str:
     jvm = spark.sparkContext._jvm
@@ -42,7 +45,8 @@ def start_ingest(spark: SparkSession, landing: str, base: str, posts_root: str,
 
     ``base`` is the folder that landed paths are reported relative to.
     """
-    files = (spark.readStream.format("binaryFile").option("recursiveFileLookup", "true")
+    files = (spark.readStream.format("binaryFile").schema(BINARY_FILE)
+             .option("recursiveFileLookup", "true")
              .option("pathGlobFilter", pattern).load(landing))
     parsed = L.parse_lines(landed_lines(files, _qualified(spark, base)))
 
