@@ -14,11 +14,12 @@ def distinct_posts(feed: DataFrame, *columns: str) -> DataFrame:
     """One row per ``post_id`` with the given columns.
 
     Deliveries of one post agree on everything but ``received_at`` and
-    ``favorite_count``, so any delivery represents the post. Projecting first
-    keeps the deduplicating shuffle narrow; the aggregate combines map-side.
+    ``favorite_count``, except that a delivery may miss a field; each column
+    takes the post's non-null value when any delivery has one. Projecting
+    first keeps the shuffle narrow, and the aggregate combines map-side.
     """
-    cols = ["post_id", *[c for c in columns if c != "post_id"]] if columns else feed.columns
-    return feed.select(*cols).dropDuplicates(["post_id"])
+    cols = [c for c in (columns or feed.columns) if c != "post_id"]
+    return feed.groupBy("post_id").agg(*[F.first(c, ignorenulls=True).alias(c) for c in cols])
 
 
 def latest_deliveries(feed: DataFrame) -> DataFrame:

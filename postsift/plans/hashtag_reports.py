@@ -15,7 +15,7 @@ from postsift.operators import windows as W
 from postsift.sources.tables import feed_posts
 
 # One row per post with its creation time and entity array.
-POST_TAGS_SQL = "(SELECT DISTINCT post_id, created_at, hashtags FROM feed_posts)"
+POST_TAGS_SQL = "(SELECT post_id, any_value(created_at) AS created_at, any_value(hashtags) AS hashtags FROM feed_posts GROUP BY post_id)"
 # One row per entity use: post, 1-based position, tag.
 TAG_USES_SQL = f"""(SELECT post_id, created_at, pos, tag FROM (
     SELECT post_id, created_at, generate_subscripts(hashtags, 1) AS pos, unnest(hashtags) AS tag
@@ -43,7 +43,7 @@ SELECT post_id, generate_subscripts(pieces, 1) AS pos, unnest(pieces) AS tag FRO
   SELECT post_id, list_filter(flatten(list_transform(
            list_filter(regexp_split_to_array(text, '[ \\t\\n\\x0B\\f\\r]'), lambda t: starts_with(t, '#')),
            lambda t: string_split(t, ','))), lambda p: p <> '') AS pieces
-  FROM (SELECT DISTINCT post_id, text FROM feed_posts) WHERE text IS NOT NULL)"""
+  FROM (SELECT post_id, any_value(text) AS text FROM feed_posts GROUP BY post_id) WHERE text IS NOT NULL)"""
 
 
 def lower_entity_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ TEXT_HASHTAGS_SQL = """
 SELECT post_id,
        list_transform(list_filter(string_split(text, ' '), lambda t: starts_with(t, '#')),
                       lambda t: lower(t)) AS text_tags
-FROM (SELECT DISTINCT post_id, text FROM feed_posts)"""
+FROM (SELECT post_id, any_value(text) AS text FROM feed_posts GROUP BY post_id)"""
 
 
 def count_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,7 +153,7 @@ SELECT lower(tag) AS tag, list_sort(list_distinct(list(tag))) AS variants, count
 FROM {TAG_USES_SQL} GROUP BY lower(tag)"""
 _FOLDED_USES_SQL = """(SELECT post_id, created_at, lang, user_id, lower(tag) AS tag FROM (
     SELECT post_id, created_at, lang, user_id, unnest(hashtags) AS tag FROM (
-      SELECT DISTINCT post_id, created_at, lang, user_id, hashtags FROM feed_posts))
+      SELECT post_id, any_value(created_at) AS created_at, any_value(lang) AS lang, any_value(user_id) AS user_id, any_value(hashtags) AS hashtags FROM feed_posts GROUP BY post_id))
   WHERE tag IS NOT NULL)"""
 DAILY_HASHTAG_COUNTS_BY_LANGUAGE_SQL = f"""
 SELECT CAST(to_timestamp(epoch_us(created_at) // 86400000000 * 86400) AT TIME ZONE 'UTC' AS DATE) AS day,
@@ -165,7 +165,8 @@ FROM {_FOLDED_USES_SQL} GROUP BY ALL"""
 PLACE_HASHTAG_COUNTS_SQL = """
 SELECT place_name, tag, count(*) AS n FROM (
   SELECT place_name, unnest(hashtags) AS tag
-  FROM (SELECT DISTINCT post_id, place_name, hashtags FROM feed_posts WHERE place_name IS NOT NULL))
+  FROM (SELECT post_id, any_value(place_name) AS place_name, any_value(hashtags) AS hashtags
+        FROM feed_posts GROUP BY post_id) WHERE place_name IS NOT NULL)
 WHERE tag IS NOT NULL GROUP BY ALL"""
 LATE_ARRIVALS_PER_WINDOW_SQL = """
 SELECT to_timestamp((epoch_us(created_at) // 3600000000) * 3600) AS window_start, count(*) AS posts,
@@ -178,7 +179,7 @@ REPOST_SHARE_PER_WINDOW_SQL = """
 SELECT to_timestamp((epoch_us(created_at) // 3600000000) * 3600) AS window_start, count(*) AS posts,
        count(*) FILTER (WHERE is_retweeted) AS flagged,
        count(*) FILTER (WHERE starts_with(text, 'RT @')) AS marked
-FROM (SELECT DISTINCT post_id, created_at, is_retweeted, text FROM feed_posts) GROUP BY ALL"""
+FROM (SELECT post_id, any_value(created_at) AS created_at, any_value(is_retweeted) AS is_retweeted, any_value(text) AS text FROM feed_posts GROUP BY post_id) GROUP BY ALL"""
 ENTITY_VS_TEXT_HASHTAGS_SQL = """
 SELECT post_id, only_entity, only_text FROM (
   SELECT post_id, list_sort(list_filter(e, lambda x: NOT list_contains(h, x))) AS only_entity,
@@ -190,5 +191,5 @@ SELECT post_id, only_entity, only_text FROM (
                list_filter(regexp_split_to_array(text, '[ \\t\\n\\x0B\\f\\r]'), lambda t: starts_with(t, '#')),
                lambda t: string_split(t, ','))), lambda p: p <> ''), []), lambda p: starts_with(p, '#')),
              lambda p: lower(substr(p, 2)))) AS h
-    FROM (SELECT DISTINCT post_id, hashtags, text FROM feed_posts)))
+    FROM (SELECT post_id, any_value(hashtags) AS hashtags, any_value(text) AS text FROM feed_posts GROUP BY post_id)))
 WHERE len(only_entity) > 0 OR len(only_text) > 0"""

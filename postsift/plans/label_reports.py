@@ -59,16 +59,16 @@ LABEL_COVERAGE_PER_DAY_SQL = f"""
 WITH c AS ({CONSENSUS_LABELS_SQL})
 SELECT CAST(to_timestamp(epoch_us(p.created_at) // 86400000000 * 86400) AT TIME ZONE 'UTC' AS DATE) AS day,
        count(*) AS posts, count(c.agreed) AS judged, count(*) FILTER (WHERE c.agreed) AS agreed
-FROM (SELECT DISTINCT post_id, created_at FROM feed_posts) p LEFT JOIN c USING (post_id)
+FROM (SELECT post_id, any_value(created_at) AS created_at FROM feed_posts GROUP BY post_id) p LEFT JOIN c USING (post_id)
 GROUP BY ALL"""
 
 
 def _evaluate_sql() -> str:
-    from postsift.plans.sentiment_reports import LABELLED_POSTS_SQL
+    from postsift.plans.sentiment_reports import SCORED_POSTS_SQL
     return f"""
 WITH c AS ({CONSENSUS_LABELS_SQL})
 SELECT c.label, l.sentiment AS predicted, count(*) AS posts
-FROM c JOIN {LABELLED_POSTS_SQL} l USING (post_id) WHERE c.agreed GROUP BY ALL"""
+FROM c JOIN {SCORED_POSTS_SQL} l USING (post_id) WHERE c.agreed GROUP BY ALL"""
 
 
 EVALUATE_RULE_SENTIMENT_SQL = _evaluate_sql()

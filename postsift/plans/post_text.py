@@ -11,7 +11,7 @@ from postsift.operators.windows import tumble
 from postsift.sources.tables import feed_posts
 
 # Deliveries of a post share its text, so one row per post_id is unambiguous.
-DISTINCT_TEXTS_SQL = "(SELECT DISTINCT post_id, text FROM feed_posts)"
+DISTINCT_TEXTS_SQL = "(SELECT post_id, any_value(text) AS text FROM feed_posts GROUP BY post_id)"
 
 
 def filter_language(spark: SparkSession, tables_dir: str, lang: str = "en") -> DataFrame:
@@ -66,7 +66,11 @@ def geo_tagged_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 GEO_TAGGED_POSTS_SQL = """
-SELECT DISTINCT post_id, created_at, user_id, latitude, longitude, place_name FROM feed_posts
+SELECT * FROM (
+  SELECT post_id, any_value(created_at) AS created_at, any_value(user_id) AS user_id,
+         any_value(latitude) AS latitude, any_value(longitude) AS longitude,
+         any_value(place_name) AS place_name
+  FROM feed_posts GROUP BY post_id)
 WHERE latitude IS NOT NULL AND longitude IS NOT NULL"""
 
 
@@ -80,7 +84,7 @@ TUMBLE_WINDOWS_SQL = """
 SELECT post_id, created_at,
        to_timestamp((epoch_us(created_at) // 10000000) * 10) AS window_start,
        to_timestamp((epoch_us(created_at) // 10000000) * 10 + 10) AS window_end
-FROM (SELECT DISTINCT post_id, created_at FROM feed_posts)"""
+FROM (SELECT post_id, any_value(created_at) AS created_at FROM feed_posts GROUP BY post_id)"""
 
 
 def _texts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postsift.operators import posts as P
 from postsift.operators import sketches as K
@@ -19,6 +20,7 @@ def approx_distinct_posters_per_tag(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def approx_favorite_quantiles_per_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
-    feed = feed_posts(spark, tables_dir).select("post_id", "received_at", "favorite_count",
-                                                 "hashtags")
-    return K.favorite_quantiles_per_tag(P.latest_deliveries(feed))
+    per_post = feed_posts(spark, tables_dir).groupBy("post_id").agg(
+        F.max_by("favorite_count", "received_at").alias("favorite_count"),
+        F.first("hashtags", ignorenulls=True).alias("hashtags"))
+    return K.favorite_quantiles_per_tag(per_post)

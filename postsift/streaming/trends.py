@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postsift.operators.hashtags import explode_entity_hashtags
+from postsift.operators.posts import distinct_posts
 from postsift.operators.windows import TEN_SECONDS, sort_by_count, stamp_batch, windowed_tag_counts
 from postsift.streaming.common import DEDUPE_HORIZON, batch_dir, once_per_post
 
 
 def trend_batch(batch: DataFrame, duration: str = TEN_SECONDS, now=None) -> DataFrame:
     """One batch's sorted, stamped ``(window_start, window_end, tag, n, emitted_at)``."""
-    posts = batch.select("post_id", "created_at", "hashtags").dropDuplicates(["post_id"])
+    posts = distinct_posts(batch, "created_at", "hashtags")
     counts = windowed_tag_counts(posts, duration, with_end=True)
     return sort_by_count(stamp_batch(counts, now))
 
