@@ -32,3 +32,26 @@ def start_topic_sentiment(posts: DataFrame, lexicon: DataFrame, root: str, check
 
 def read_labelled(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(root).select("post_id", "text", "sentiment", "tags")
+
+
+def start_prediction_stream(posts: DataFrame, model_path: str, lexicon: DataFrame, root: str,
+                            checkpoint: str, horizon: str = DEDUPE_HORIZON,
+                            available_now: bool = True) -> StreamingQuery:
+    """Score streaming posts with a saved classifier; ``(post_id, predicted)`` per batch directory.
+
+    The model is loaded once on the driver; each micro-batch adds the lexicon
+    score the model uses as a feature, predicts, and replaces its own
+    ``root/batch_id=N`` directory. Redeliveries are dropped within ``horizon``.
+    """
+    from postsift.models import sentiment_model as M
+    model = M.load(model_path)
+    fresh = once_per_post(posts.select("post_id", "created_at", "text"), horizon)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        scored = (classify_sentiment(batch, lexicon).withColumnRenamed("score", "lexicon_score")
+                  .drop("sentiment"))
+        M.predict(model, scored).select("post_id", "predicted").write.mode("overwrite").parquet(
+            batch_dir(root, batch_id))
+
+    writer = fresh.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
