@@ -25,7 +25,8 @@ from postsift.llm.token_records import opened
 from postsift.session import scratch_path
 
 TEXT_END = b""
-GRAMS_AT_ONCE = 100_000
+#: Texts scored and n-grams looked up together, which bounds a worker's memory.
+TEXTS_AT_ONCE, GRAMS_AT_ONCE = 500, 100_000
 
 
 def words_of(text: str) -> list[bytes]:
@@ -148,11 +149,12 @@ def log_probabilities(docs: DataFrame, learn: Column, block_bytes: int = 32_000_
         words, count = counts["word"].to_pylist(), counts["count"].to_numpy()
         number = np.array([numbers.get(w, OTHER) for w in words])
         base, share = totals.base_log10(count), totals.share(count)
-        place, end = {w: i for i, w in enumerate(words)}, numbers.get(TEXT_END, OTHER)
-        own = [np.array([place[w] for w in words_of(text.as_py())]) for text in block["text"]]
-        in_context = context_log10(trie, [grams_of(number[i], end) for i in own], [share[i] for i in own])
-        rows = [(len(i), int((count[i] > 0).sum()), totals.tokens, base[i].sum(), score)
-                for i, score in zip(own, in_context)]
+        place, end, rows = {w: i for i, w in enumerate(words)}, numbers.get(TEXT_END, OTHER), []
+        for i in range(0, len(block), TEXTS_AT_ONCE):
+            own = [np.array([place[w] for w in words_of(text.as_py())]) for text in block["text"][i:i + TEXTS_AT_ONCE]]
+            in_context = context_log10(trie, [grams_of(number[x], end) for x in own], [share[x] for x in own])
+            rows += [(len(x), int((count[x] > 0).sum()), totals.tokens, float(base[x].sum()), float(score))
+                     for x, score in zip(own, in_context)]
         types = [pa.int64()] * 3 + [pa.float64()] * 2
         held_out = pa.array([not x.as_py() for x in block["learn"]])
         return pa.table([block["doc_id"], held_out, *(pa.array(c, t) for c, t in zip(zip(*rows), types))],
