@@ -59,6 +59,10 @@ def parse_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     checks = [
         F.schema_of_variant(doc).startswith("OBJECT"),
         jtrim(F.col(line)).endswith("}"),
+        # The parser stops behind the first value; text after that breaks a list and an object.
+        F.try_parse_json(F.concat(F.lit("["), F.col(line), F.lit("]"))).isNotNull(),
+        F.try_parse_json(F.concat(F.lit('{"d":'), F.col(line), F.lit("}"))).isNotNull(),
+        F.coalesce(F.forall(F.try_variant_get(doc, "$.hashtags", "array<string>"), F.isnotnull), F.lit(True)),
         _json_type(doc, "post_id").isin(*_INTEGER),
         _json_type(doc, "created_at") == "STRING",
         created_text.rlike(CREATED_AT_PATTERN),

@@ -16,6 +16,9 @@ LEXICON = "lexicon"
 WATCH_TERMS = "watch_terms"
 POST_LABELS = "post_labels"
 
+#: A file stream forgets files older than this, and then skips or repeats them. A century keeps all.
+FILES_FOREVER = {"maxFileAge": "36500d"}
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -35,7 +38,7 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int
     """A table read as a file stream: every file of the table, then any file added later."""
     path = table_path(tables_dir, name)
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).options(**FILES_FOREVER)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     parent, _, leaf = path.rpartition("/")

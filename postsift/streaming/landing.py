@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postsift.operators.archive import split_lines
 from postsift.sources import landing as L
+from postsift.sources.tables import FILES_FOREVER
 from postsift.streaming.common import batch_dir
 
 # The fixed layout of Spark's binaryFile source.
@@ -46,7 +47,7 @@ def start_ingest(spark: SparkSession, landing: str, base: str, posts_root: str,
     ``base`` is the folder that landed paths are reported relative to.
     """
     files = (spark.readStream.format("binaryFile").schema(BINARY_FILE)
-             .option("recursiveFileLookup", "true")
+             .options(**FILES_FOREVER).option("recursiveFileLookup", "true")
              .option("pathGlobFilter", pattern).load(landing))
     parsed = L.parse_lines(landed_lines(files, _qualified(spark, base)))
 

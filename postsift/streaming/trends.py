@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from postsift.operators.hashtags import explode_entity_hashtags
 from postsift.operators.posts import distinct_posts
 from postsift.operators.windows import TEN_SECONDS, sort_by_count, stamp_batch, windowed_tag_counts
-from postsift.streaming.common import DEDUPE_HORIZON, batch_dir, once_per_post
+from postsift.streaming.common import batch_dir, once_per_post
 
 
 def trend_batch(batch: DataFrame, duration: str = TEN_SECONDS, now=None) -> DataFrame:
@@ -30,7 +30,10 @@ def trend_batch(batch: DataFrame, duration: str = TEN_SECONDS, now=None) -> Data
 def start_trend_batches(posts: DataFrame, root: str, checkpoint: str, duration: str = TEN_SECONDS,
                         now=None, available_now: bool = True, fmt: str = "parquet"
                         ) -> StreamingQuery:
-    """Write each micro-batch's sorted counts to ``root/batch_id=N``, replaced on retry."""
+    """Write each micro-batch's sorted counts to ``root/batch_id=N``, replaced on retry.
+
+    A post counts in the first batch that delivers it with its hashtags, and in no later one.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         out = trend_batch(batch, duration, now)
         if fmt == "text":
@@ -38,7 +41,8 @@ def start_trend_batches(posts: DataFrame, root: str, checkpoint: str, duration:
             out = out.select(trend_line(F.col("tag"), F.col("n"), F.col("emitted_at")).alias("value"))
         out.write.mode("overwrite").format(fmt).save(batch_dir(root, batch_id))
 
-    writer = posts.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    tagged = once_per_post(posts.where("hashtags is not null"))
+    writer = tagged.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
@@ -47,6 +51,12 @@ def read_trend_batches(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(root)
 
 
+def total_trends(batches: DataFrame) -> DataFrame:
+    """One row per window and tag: the sum over all batches, with the latest emit time."""
+    return batches.groupBy("window_start", "window_end", "tag").agg(
+        F.sum("n").alias("n"), F.max("emitted_at").alias("emitted_at"))
+
+
 def start_windowed_counts(posts: DataFrame, path: str, checkpoint: str,
                           duration: str = TEN_SECONDS, lateness: str = "10 seconds",
                           available_now: bool = True) -> StreamingQuery:
@@ -66,15 +76,15 @@ def start_windowed_counts(posts: DataFrame, path: str, checkpoint: str,
 
 
 def start_running_totals(posts: DataFrame, root: str, checkpoint: str,
-                         duration: str = TEN_SECONDS, horizon: str = DEDUPE_HORIZON,
+                         duration: str = TEN_SECONDS,
                          available_now: bool = True) -> StreamingQuery:
     """Keep ``(window_start, tag, n)`` up to date as posts, late ones included, arrive.
 
-    Each post counts once (deduplicated within ``horizon``). Every batch writes
+    Each post counts once (redeliveries are dropped). Every batch writes
     the rows whose totals changed to ``root/batch_id=N``; the latest row of a
     key is its current total.
     """
-    uses = explode_entity_hashtags(once_per_post(posts, horizon), "created_at")
+    uses = explode_entity_hashtags(once_per_post(posts.where("hashtags is not null")), "created_at")
     totals = (uses.groupBy(F.window("created_at", duration).start.alias("window_start"), "tag")
               .agg(F.count(F.lit(1)).alias("n")))
 
