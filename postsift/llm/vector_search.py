@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 BRANCHES = 8
 LEAVES_PER_SHARD = 16
+#: Rows of a shard's score matrix, which bounds a worker's memory.
+QUERIES_AT_ONCE = 256
 #: Scores that differ by less may be equal but for rounding, and are computed anew.
 ROUNDING = 1e-9
 
@@ -38,15 +40,15 @@ class Tree:
     def bins(self, query: np.ndarray, visits: int) -> list[int]:
         """The first ``visits`` leaves of a query, nearest bin first."""
         waiting, found = [(0.0, 0)], []
+        distance = ((self.centres - query) ** 2).sum(axis=1)
         while waiting and len(found) < visits:
             _, node = heapq.heappop(waiting)
             if self.leaf[node] >= 0:
                 found.append(int(self.leaf[node]))
                 continue
             below = self.children[node]
-            for distance, child in zip((((self.centres[below] - query) ** 2).sum(axis=1)).tolist(),
-                                       below.tolist()):
-                heapq.heappush(waiting, (distance, child))
+            for branch in zip(distance[below].tolist(), below.tolist()):
+                heapq.heappush(waiting, branch)
         return found
 
     def leaves_of(self, x: np.ndarray) -> np.ndarray:
@@ -122,10 +124,14 @@ def usable(vector: Column) -> Column:
 
 
 def best(scores_of: np.ndarray, queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int):
-    """Row, id and exact score of each query's ``k`` best vectors, ties to smaller ids."""
+    """Row, id and exact score of each query's ``k`` best vectors, ties to smaller ids.
+
+    Vectors whose rough score is minus infinity take no part.
+    """
     for row, rough in enumerate(scores_of):
         least = np.partition(rough, -k)[-k] if len(rough) > k else -np.inf
-        near = np.flatnonzero(rough >= least - ROUNDING * max(1.0, abs(least) if least > -np.inf else 1.0))
+        slack = ROUNDING * max(1.0, abs(least)) if np.isfinite(least) else 0.0
+        near = np.flatnonzero((rough >= least - slack) & (rough > -np.inf))
         exact = (vectors[near] * queries[row]).sum(axis=1)
         order = np.lexsort((ids[near], -exact))[:k]
         yield row, ids[near][order], exact[order]
@@ -190,16 +196,19 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
         if len(asked) and len(held):
             queries, stored = matrix(asked["embedding"]), matrix(held["embedding"])
             names, ids, leaf = (c.to_numpy() for c in (asked["query"], held["vec_id"], held["leaf"]))
-            wanted = np.repeat(np.arange(len(asked)), asked["leaves"].combine_chunks().value_lengths().to_numpy())
-            bins = asked["leaves"].combine_chunks().flatten().to_numpy()
-            for one in np.unique(bins):
-                own, q = np.flatnonzero(leaf == one), wanted[bins == one]
-                if len(own):
-                    for row, near, score in best(queries[q] @ stored[own].T, queries[q], stored[own], ids[own], k + 1):
-                        rows.append((np.full(len(near), names[q[row]]), near, score))
+            bins = asked["leaves"].combine_chunks()
+            visited = np.zeros((len(asked), LEAVES_PER_SHARD), bool)
+            visited[np.repeat(np.arange(len(asked)), bins.value_lengths().to_numpy()),
+                    bins.flatten().to_numpy() % LEAVES_PER_SHARD] = True
+            for i in range(0, len(asked), QUERIES_AT_ONCE):
+                some = slice(i, i + QUERIES_AT_ONCE)
+                rough = np.where(visited[some][:, leaf % LEAVES_PER_SHARD], queries[some] @ stored.T, -np.inf)
+                for row, near, score in best(rough, queries[some], stored, ids, k + 1):
+                    rows.append((np.full(len(near), names[i + row]), near, score))
         return pa.table([np.concatenate(c) for c in zip(*rows)], names=["query", "vec_id", "score"])
 
-    routed = distinct.select("query", "embedding").mapInArrow(
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    routed = distinct.select("query", "embedding").repartition(tasks, "query").mapInArrow(
         route, "query long, embedding array<double>, leaves array<long>, shard long")
     found = routed.groupBy("shard").cogroup(filed.groupBy("shard")).applyInArrow(
         search, "query long, vec_id long, score double")
