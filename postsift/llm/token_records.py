@@ -2,8 +2,9 @@
 
 A record is an unsigned 64-bit length, the masked checksum of those 8 bytes, the payload and the
 masked checksum of the payload, all little-endian. The payload is the document's id (signed 64
-bit), the width of a token id in bytes (one byte) and the ids. Checksums are CRC-32, masked as
-``rotate right by 15, then add 0xa282ead8`` so that a checksum over checksums stays telling.
+bit), the width of a token id in bytes (one byte, its top bit set where there is no document id)
+and the ids. Checksums are CRC-32, masked as ``rotate right by 15, then add 0xa282ead8`` so that a
+checksum over checksums stays telling.
 Beside each ``.records`` file lies an ``.index`` file: the offset of every record as an unsigned
 64-bit integer, so that any record can be read without those before it.
 """
@@ -18,7 +19,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -27,6 +27,9 @@ from postsift.llm.word_tokens import loaded
 
 LENGTH, CHECKSUM, HEAD = struct.Struct("<Q"), struct.Struct("<I"), struct.Struct("<qB")
 NARROW_VOCABULARY = 1 << 16
+#: Added to the width byte of a record whose document has no id.
+NO_ID = 1 << 7
+LEAST_ID = -(1 << 63)
 
 
 def masked(data: bytes) -> bytes:
@@ -34,8 +37,8 @@ def masked(data: bytes) -> bytes:
     return CHECKSUM.pack((((crc >> 15) | (crc << 17)) + 0xA282EAD8) & 0xFFFFFFFF)
 
 
-def record(doc_id: int, width: int, ids: bytes) -> bytes:
-    payload = HEAD.pack(doc_id, width) + ids
+def record(doc_id: int | None, width: int, ids: bytes) -> bytes:
+    payload = (HEAD.pack(0, width | NO_ID) if doc_id is None else HEAD.pack(doc_id, width)) + ids
     length = LENGTH.pack(len(payload))
     return b"".join((length, masked(length), payload, masked(payload)))
 
@@ -53,10 +56,11 @@ def next_payload(stream) -> bytes | None:
     return payload
 
 
-def parsed(payload: bytes) -> tuple[int, np.ndarray]:
-    """A payload's document id and its token ids."""
+def parsed(payload: bytes) -> tuple[int | None, np.ndarray]:
+    """A payload's document id, if it has one, and its token ids."""
     doc_id, width = HEAD.unpack_from(payload)
-    return doc_id, np.frombuffer(payload, f"<u{width}", offset=HEAD.size)
+    ids = np.frombuffer(payload, f"<u{width & ~NO_ID}", offset=HEAD.size)
+    return None if width & NO_ID else doc_id, ids
 
 
 def opened(path: str) -> tuple[fs.FileSystem, str]:
@@ -87,36 +91,48 @@ def write_token_records(docs: DataFrame, tokenizer_path: str, folder: str, end_i
     ``folder`` must be one that driver and executors share. The list (``file_no``, ``path``
     without ending, ``n_records``, ``n_tokens``, ``start``: ids in the files before) is kept there
     as Parquet. It names the files of tasks that ended well only, so a task that runs twice does
-    no harm. ``doc_id`` is an integer and never null; null texts count as empty; repeated rows
-    give a record each; other columns are ignored.
+    no harm. Ranges of ``doc_id`` are cut at its quantiles, so texts are read once and only their
+    ids are shuffled. ``doc_id`` is an integer; rows without one come first; null texts count as
+    empty; repeated rows give a record each; other columns are ignored.
     """
     spark = docs.sparkSession
     width = 2 if Tokenizer.from_file(tokenizer_path).get_vocab_size() <= NARROW_VOCABULARY else 4
     end = end_id.to_bytes(width, "little")
     store, name = opened(folder)
     store.create_dir(name, recursive=True)
+    texts, n_files = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), _tasks(spark)
+    shares = [i / n_files for i in range(1, n_files)] or [1.0]
+    ends = np.array(texts.agg(F.percentile_approx("doc_id", shares, 10 * n_files)).first()[0] or [], np.int64)
 
-    def write(batches):
+    def encode(batches):
         tokens = loaded(tokenizer_path, keeps_blanks=False, width=width)
-        path, offsets, at, n_tokens = f"{folder}/{uuid.uuid4().hex}", [], 0, 0
+        for b in batches:
+            file_no = np.searchsorted(ends[:n_files - 1], b["doc_id"].fill_null(LEAST_ID).to_numpy())
+            ids = [tokens.ids(text) + end for text in b["text"].to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(file_no, pa.int32()), b["doc_id"], pa.array(ids, pa.binary())],
+                ["file_no", "doc_id", "ids"])
+
+    def write(batches):
+        path, offsets, at, n_tokens, file_no = f"{folder}/{uuid.uuid4().hex}", [], 0, 0, None
         store, name = opened(path)
         with store.open_output_stream(f"{name}.records", buffer_size=1 << 20) as data:
             for b in batches:
-                for doc_id, text in zip(b["doc_id"].to_pylist(), b["text"].to_pylist()):
-                    ids = tokens.ids(text) + end
+                for doc_id, ids in zip(b["doc_id"].to_pylist(), b["ids"].to_pylist()):
                     offsets.append(at)
                     at += data.write(record(doc_id, width, ids))
                     n_tokens += len(ids) // width
+                file_no = b["file_no"][0].as_py() if len(b) else file_no
         with store.open_output_stream(f"{name}.index") as index:
             index.write(np.array(offsets, "<u8").tobytes())
         if offsets:
             yield pa.RecordBatch.from_pylist([dict(
-                file_no=TaskContext.get().partitionId(), path=path, n_records=len(offsets),
-                n_tokens=n_tokens)])
+                file_no=file_no, path=path, n_records=len(offsets), n_tokens=n_tokens)],
+                pa.schema(dict(file_no=pa.int32(), path=pa.string(), n_records=pa.int64(), n_tokens=pa.int64())))
 
-    files = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-             .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-             .mapInArrow(write, "file_no long, path string, n_records long, n_tokens long"))
+    files = (texts.mapInArrow(encode, "file_no int, doc_id long, ids binary")
+             .repartitionById(n_files, "file_no").sortWithinPartitions("doc_id")
+             .mapInArrow(write, "file_no int, path string, n_records long, n_tokens long"))
     files.write.parquet(f"{folder}/files")
     before = Window.orderBy("file_no").rowsBetween(Window.unboundedPreceding, -1)
     return spark.read.parquet(f"{folder}/files").withColumn(

@@ -102,6 +102,14 @@ def test_records_are_read_back_in_order_and_by_number(spark, odd_docs, no_docs,
         token_records.write_token_records(no_docs, path, scratch_path(spark, "records"))).count() == 0
 
 
+def test_a_document_without_id_comes_first_and_stays_without(spark, odd_docs, vocabularies):
+    docs = odd_docs.selectExpr("nullif(doc_id, 4) AS doc_id", "text")
+    files = token_records.write_token_records(
+        docs, f"{vocabularies}/word_bpe_49k.json", scratch_path(spark, "records"))
+    read = token_records.read_token_records(files).orderBy("start").collect()
+    assert [r.doc_id for r in read] == [None, 0, 1, 2, 3, *range(5, 15), 14, *range(15, docs.count() - 1)]
+
+
 def test_a_damaged_record_is_noticed():
     import io
     whole = token_records.record(7, 2, b"\1\0\2\0")
