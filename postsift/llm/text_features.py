@@ -33,10 +33,20 @@ def learning_part(doc_id: Column, parts: int, held_out: int) -> Column:
 
 
 def sampled(rows: DataFrame, label: str, per_label: int) -> DataFrame:
-    """Up to ``per_label`` rows (``doc_id``, ``label``) of each label, the same ones every time."""
-    order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id")
-    return (rows.select("doc_id", label).withColumn("place", F.row_number().over(order))
-            .where(F.col("place") <= per_label).drop("place"))
+    """Up to ``per_label`` rows (``doc_id``, ``label``) of each label, the same ones every time.
+
+    Rows are taken in the order of a hash of their id. Only those with small hashes, twice as many
+    as wanted at the label's size, are ranked, so a frequent label's rows don't meet in one task.
+    Labels are few: what is learned for each of them lies on the driver.
+    """
+    sizes = rows.groupBy(label).agg(F.count("*").alias("size"))
+    place = F.xxhash64("doc_id")
+    # The hash as a share of its range, from 0 to 1.
+    near = place / F.lit(2.0 ** 64) + 0.5 <= F.lit(2.0 * per_label) / F.col("size")
+    order = Window.partitionBy(label).orderBy(place, "doc_id")
+    return (rows.select("doc_id", label).join(F.broadcast(sizes), label).where(near)
+            .withColumn("place", F.row_number().over(order))
+            .where(F.col("place") <= per_label).select("doc_id", label))
 
 
 def vectors_to_driver(labelled: DataFrame, label: str, vector: Callable[[str], np.ndarray]
