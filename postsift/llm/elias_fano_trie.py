@@ -44,10 +44,16 @@ def monotone_arrays(values: np.ndarray) -> dict[str, np.ndarray]:
 def monotone_at(part: dict[str, np.ndarray], i: np.ndarray) -> np.ndarray:
     """The i-th values: the place of the i-th one gives the high part."""
     word = np.searchsorted(part["before"], i, "right") - 1
-    bits = np.unpackbits(part["high"][word].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    rank = (i - part["before"][word] + 1).astype(np.uint8)
-    place = (bits.cumsum(axis=1, dtype=np.uint8) == rank[:, None]).argmax(axis=1)
-    return ((word * 64 + place - i) << 8) | part["low"][i]
+    bits, rank = part["high"][word], i - part["before"][word] + 1
+    place = word * 64 - i
+    for width in (32, 16, 8, 4, 2, 1):
+        ones = np.bitwise_count(bits & np.uint64((1 << width) - 1))
+        above = rank > ones
+        rank = rank - above * ones
+        step = above * np.uint64(width)
+        bits = bits >> step
+        place = place + step.astype(np.int64)
+    return (place << 8) | part["low"][i]
 
 
 class Trie:
