@@ -6,7 +6,7 @@ Two meanings of "hashtag" stay apart: the entity array supplied with a post
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postsift.functions import text as T
@@ -65,6 +65,29 @@ def folded_tag_uses(tags: Column | str) -> Column:
         lambda d: F.struct(d.alias("tag"), F.size(F.filter(lowered, lambda x: x == d)).alias("occ")))
 
 
+def distinct_folded_tags(tags: Column | str) -> Column:
+    """Per post, its distinct lowercased tags; null elements are ignored."""
+    return F.array_distinct(F.filter(T.lower_all(tags), lambda t: t.isNotNull()))
+
+
+def rising_tags(posts: DataFrame, hours: int = 24) -> DataFrame:
+    """Rank each hour's lowercased tags by how far their posts exceed the mean of the ``hours`` before.
+
+    ``posts`` holds one row per post. Hours without the tag count as zero.
+    """
+    hour = F.floor(F.unix_micros("created_at") / F.lit(3_600_000_000)).alias("hour")
+    counts = (posts.select(hour, F.explode(distinct_folded_tags("hashtags")).alias("tag"))
+              .groupBy("hour", "tag").agg(F.count("*").alias("n")))
+    earlier = Window.partitionBy("tag").orderBy("hour").rangeBetween(-hours, -1)
+    # Whole numbers, so that equal rises compare as equal.
+    rise = F.col("n") * hours - F.col("before")
+    by_rise = Window.partitionBy("hour").orderBy(F.desc("excess"), "tag")
+    return (counts.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)).cast("bigint"))
+            .withColumn("excess", rise)
+            .select(F.timestamp_seconds(F.col("hour") * 3600).alias("window_start"), "tag", "n", "before",
+                    (F.col("excess") / hours).alias("rise"), F.row_number().over(by_rise).alias("rank")))
+
+
 def _folded_rows(posts: DataFrame, *keep: str) -> DataFrame:
     return (posts.select(*keep, F.explode(folded_tag_uses("hashtags")).alias("u"))
             .select(*keep, "u.tag", "u.occ"))

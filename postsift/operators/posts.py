@@ -96,3 +96,21 @@ def geo_tagged(posts: DataFrame) -> DataFrame:
     """Posts that carry a point location (both coordinates set)."""
     return (posts.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
             .select("post_id", "created_at", "user_id", "latitude", "longitude", "place_name"))
+
+
+def repeated_texts(posts: DataFrame) -> DataFrame:
+    """Per author: posts, different texts, and the text that most of the posts have.
+
+    Texts are compared without links, letter case and the length of white space. ``posts`` holds
+    one row per post; those without a text don't count. Equal texts of an author are counted before
+    they are gathered by author.
+    """
+    unlinked = F.regexp_replace(F.lower("text"), r"https?://\S*", "")
+    text = F.btrim(F.regexp_replace(unlinked, r"\s+", " "))
+    counts = (posts.where("text is not null").groupBy("user_id", text.alias("text"))
+              .agg(F.count("*").alias("n")))
+    top = F.min(F.struct((-F.col("n")).alias("less"), "text"))
+    return (counts.groupBy("user_id")
+            .agg(F.sum("n").alias("posts"), F.count("*").alias("distinct_texts"), top.alias("top"))
+            .select("user_id", "posts", "distinct_texts", F.col("top.text").alias("top_text"),
+                    (-F.col("top.less")).alias("top_posts")))

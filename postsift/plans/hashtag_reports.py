@@ -193,3 +193,18 @@ SELECT post_id, only_entity, only_text FROM (
              lambda p: lower(substr(p, 2)))) AS h
     FROM (SELECT post_id, any_value(hashtags) AS hashtags, any_value(text) AS text FROM feed_posts GROUP BY post_id)))
 WHERE len(only_entity) > 0 OR len(only_text) > 0"""
+
+
+def rising_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each hour's hashtags, those first that exceed their average of the day before by most."""
+    return H.rising_tags(_post_tags(spark, tables_dir))
+
+
+RISING_HASHTAGS_SQL = f"""
+WITH c AS (SELECT epoch_us(created_at) // 3600000000 AS hour, lower(tag) AS tag,
+                  count(DISTINCT post_id) AS n FROM {TAG_USES_SQL} GROUP BY ALL),
+b AS (SELECT *, CAST(coalesce(sum(n) OVER (PARTITION BY tag ORDER BY hour
+        RANGE BETWEEN 24 PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS before FROM c)
+SELECT to_timestamp(hour * 3600) AS window_start, tag, n, before, n - before / 24 AS rise,
+       CAST(row_number() OVER (PARTITION BY hour ORDER BY 24 * n - before DESC, tag) AS INTEGER) AS rank
+FROM b"""

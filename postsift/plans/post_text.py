@@ -188,3 +188,20 @@ SELECT word, count(*) AS n FROM (
   SELECT unnest(string_split(regexp_replace(text, {_BLANK_EDGES}, '', 'g'), ' ')) AS word
   FROM {DISTINCT_TEXTS_SQL} WHERE text IS NOT NULL)
 WHERE word <> '' GROUP BY word"""
+
+
+def accounts_repeating_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each author posts the same text, to find accounts that flood the feed."""
+    texts = feed_posts(spark, tables_dir).where("text is not null")
+    return P.repeated_texts(P.distinct_posts(texts, "user_id", "text"))
+
+
+ACCOUNTS_REPEATING_TEXTS_SQL = """
+WITH t AS (SELECT user_id, trim(regexp_replace(regexp_replace(lower(text),
+             'https?://[^ \\t\\n\\x0B\\f\\r]*', '', 'g'), '[ \\t\\n\\x0B\\f\\r]+', ' ', 'g'), ' ') AS text
+           FROM (SELECT post_id, any_value(user_id) AS user_id, any_value(text) AS text
+                 FROM feed_posts GROUP BY post_id) WHERE text IS NOT NULL),
+c AS (SELECT user_id, text, count(*) AS n FROM t GROUP BY ALL)
+SELECT user_id, CAST(sum(n) AS BIGINT) AS posts, count(*) AS distinct_texts,
+       first(text ORDER BY n DESC, text) AS top_text, max(n) AS top_posts
+FROM c GROUP BY user_id"""

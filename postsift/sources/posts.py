@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsift.schema import POST
+from postsift.sources.tables import FILES_FOREVER
 
 
 def read_posts(spark: SparkSession, path: str, fmt: str = "json", streaming: bool = False,
@@ -18,4 +19,6 @@ def read_posts(spark: SparkSession, path: str, fmt: str = "json", streaming: boo
     reader = (spark.readStream if streaming else spark.read).schema(schema).format(fmt)
     if fmt == "json":
         reader = reader.option("mode", "PERMISSIVE").option("allowSingleQuotes", "false")
+    if streaming:
+        reader = reader.options(**FILES_FOREVER)
     return reader.load(path).where(F.col("post_id").isNotNull())
