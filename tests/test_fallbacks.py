@@ -1,5 +1,6 @@
-"""Beyond the size bound for inlining or broadcasting, the join paths give the same rows."""
+"""Word and term lists too large to broadcast give the same rows, as do long lists."""
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -17,27 +18,50 @@ def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def test_topic_matching_join_path(spark, sf001):
+@pytest.fixture
+def shuffled_joins(spark):
+    """Joins as Spark plans them for lists too large to broadcast."""
+    names = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    before = {n: spark.conf.get(n, None) for n in names}
+
+    def with_shuffles(df):
+        for n in names:
+            spark.conf.set(n, "-1")
+        try:
+            return _rows(df)
+        finally:
+            for n, v in before.items():
+                spark.conf.unset(n) if v is None else spark.conf.set(n, v)
+
+    return with_shuffles
+
+
+def test_topic_matching_join_path(spark, sf001, shuffled_joins):
     posts = distinct_posts(feed_posts(spark, sf001), "created_at", "text")
-    terms = watch_terms(spark, sf001)
-    inline = K.match_topics(posts, terms, "post_id", "created_at")
-    joined = K.match_topics(posts, terms, "post_id", "created_at", inline_limit=0)
-    assert _rows(inline) == _rows(joined)
+    matched = K.match_topics(posts, watch_terms(spark, sf001), "post_id", "created_at")
+    assert shuffled_joins(matched) == _rows(K.match_topics(
+        posts, watch_terms(spark, sf001), "post_id", "created_at"))
 
 
-def test_keyword_hits_join_path(spark, sf001):
+def test_keyword_hits_join_path(spark, sf001, shuffled_joins):
     posts = distinct_posts(feed_posts(spark, sf001), "lang", "text").where("lang = 'en'")
     terms = watch_terms(spark, sf001)
-    assert _rows(K.keyword_hits(posts, terms)) == _rows(K.keyword_hits(posts, terms, inline_limit=0))
+    assert shuffled_joins(K.keyword_hits(posts, terms)) == _rows(K.keyword_hits(posts, terms))
+
+
+def test_sentiment_shuffle_join_path(spark, sf001, shuffled_joins):
+    posts = distinct_posts(feed_posts(spark, sf001), "text")
+    words, columns = lexicon(spark, sf001), ["post_id", "score", "sentiment"]
+    assert (shuffled_joins(classify_sentiment(posts, words).select(columns))
+            == _rows(classify_sentiment(posts, words).select(columns)))
 
 
-def test_sentiment_shuffle_join_path(spark, sf001):
+def test_many_terms_match_like_few(spark, sf001):
+    """20,000 more terms that no post holds change nothing."""
     posts = distinct_posts(feed_posts(spark, sf001), "text")
-    words = lexicon(spark, sf001)
-    broadcast = classify_sentiment(posts, words).select("post_id", "score", "sentiment")
-    shuffled = classify_sentiment(posts, words, broadcast_limit=0).select("post_id", "score",
-                                                                         "sentiment")
-    assert _rows(broadcast) == _rows(shuffled)
+    terms = watch_terms(spark, sf001).where("term is not null").select("topic", "term")
+    unused = spark.range(20_000).select(F.lit("unused").alias("topic"), F.format_string("zz%dzz", "id").alias("term"))
+    assert _rows(K.match_topics(posts, terms.union(unused), "post_id")) == _rows(K.match_topics(posts, terms, "post_id"))
 
 
 tag = st.sampled_from(["Spark", "spark", "ml", "Food", None])

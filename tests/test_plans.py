@@ -32,9 +32,10 @@ def test_no_python_in_plan(spark, sf001, job):
     assert "PythonUDF" not in plan and "EvalPython" not in plan and "MapInPandas" not in plan
 
 
-def test_capture_has_no_shuffle(spark, sf001):
+def test_capture_does_not_shuffle_posts(spark, sf001):
     plan = _plan(captured_posts(feed_posts(spark, sf001), watch_terms(spark, sf001, "spark")))
-    assert "Exchange" not in plan
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert "hashpartitioning(post_id" not in plan
     assert "EqualTo(lang,en)" in plan
 
 
