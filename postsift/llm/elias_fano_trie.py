@@ -5,7 +5,7 @@ probabilities: the discounted share of its context that the n-gram takes, and th
 leaves to shorter contexts when it is a context itself. Where a node's children begin is a monotone
 sequence: its low bits are stored as they are and its high bits in unary, as Elias and Fano do. A
 lookup searches for a word's successor among the children of its context only. All arrays are
-views on one buffer, so a file of it can be memory-mapped and shared by a machine's workers.
+views on one buffer.
 """
 
 from __future__ import annotations
@@ -15,9 +15,8 @@ import struct
 
 import numpy as np
 
-#: A word is 16 bits of an n-gram's code; this one stands for every word that the trie lacks.
-BITS, OTHER = 16, 0xFFFF
-ORDER = 3
+#: Words are numbers of 32 bits; this one stands for every word that is in no kept n-gram.
+BITS, OTHER = 32, 0xFFFFFFFF
 DISCOUNT = 0.75
 #: Logarithms to base 10 are stored as steps of 1/4096 from 0 down to -16.
 STEPS, DEEPEST = 4096, 65535
@@ -95,44 +94,62 @@ class Trie:
         found = (node >= 0) & (low < end) & (held[np.minimum(low, len(held) - 1)] == word)
         return np.where(found, low, -1)
 
-    def weights(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """What contexts make of a word's own probability: a share to add, and a factor before it.
+    def weights(self, grams: np.ndarray) -> np.ndarray:
+        """Four codes for each n-gram, given as three rows of words.
 
-        ``grams`` holds codes of ``ORDER`` words; the last is the word, ``OTHER`` may stand anywhere.
+        They are the share of the second word after the first and the weight left there, then the
+        share of the third word after both and the weight left there.
         """
-        words = [(grams >> (BITS * back)) & OTHER for back in range(ORDER)]
-        added, factor = np.zeros(len(grams)), np.ones(len(grams))
-        for n in range(1, min(ORDER, len(self.levels) + 1)):
-            context = np.where(words[n] == OTHER, -1, words[n])
-            for depth in range(1, n):
-                context = self.child(depth, context, words[n - depth])
-            known = np.flatnonzero(context >= 0)
-            free = restored(self.levels[n - 1]["free"][context[known]])
-            node = self.child(n, context[known], words[0][known])
-            hit = np.flatnonzero(node >= 0)
-            share = np.zeros(len(known))
-            if len(hit):
-                share[hit] = restored(self.levels[n]["share"][node[hit]])
-            added[known] = share + free * added[known]
-            factor[known] *= free
-        return added, factor
-
-
-def build(word_counts: np.ndarray, length: np.ndarray, code: np.ndarray, count: np.ndarray) -> bytes:
-    """A trie's buffer from the counts of words 0, 1, ... and of n-grams of two and more words.
-
-    With an n-gram its start, the n-gram less its last word, must be given too. After any context
-    the shares and the free weight sum to one before they are rounded.
+        found = np.zeros((4, grams.shape[1]), "<u2")
+        found[::2] = DEEPEST
+        firsts = self.levels[0]["last"]
+        if not len(firsts):
+            return found
+        node = np.minimum(np.searchsorted(firsts, grams[0]), len(firsts) - 1)
+        node = np.where(firsts[node] == grams[0], node, -1)
+        for depth in (1, 2):
+            known = node >= 0
+            found[2 * depth - 1, known] = self.levels[depth - 1]["free"][node[known]]
+            node = self.child(depth, node, grams[depth])
+            known = node >= 0
+            found[2 * depth - 2, known] = self.levels[depth]["share"][node[known]]
+        return found
+
+
+def distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct columns of three rows of words in order, and where each column went."""
+    pairs, pair = np.unique(grams[0] << BITS | grams[1], return_inverse=True)
+    codes, place = np.unique(pair.astype(np.uint64) << BITS | grams[2], return_inverse=True)
+    pairs = pairs[codes >> BITS]
+    return np.stack([pairs >> BITS, pairs & OTHER, codes & OTHER]), place
+
+
+def build(grams: np.ndarray, count: np.ndarray, first_count: np.ndarray,
+          least: int) -> tuple[bytes, np.ndarray, np.ndarray]:
+    """A trie's buffer from distinct ordered n-grams of three words and their counts.
+
+    ``first_count`` is how often each n-gram's first word occurs in all. N-grams of two and three
+    words are kept from a count of ``least``. Also returns the first words kept and what share of
+    each the kept n-grams take; with the free weight it makes one.
     """
-    key, times, levels = np.arange(len(word_counts)), word_counts.astype(float), [{}]
-    levels[0]["last"] = key.astype("<u2")
-    for n in range(2, ORDER + 1):
-        own = np.flatnonzero(length == n)
-        own = own[code[own].argsort()]
-        parent = np.searchsorted(key, code[own] >> BITS)
-        share = np.maximum(count[own] - DISCOUNT, 0) / times[parent]
-        levels[-1]["free"] = quantised(np.clip(1 - np.bincount(parent, share, len(key)), 1e-6, 1))
-        levels[-1] |= monotone_arrays(np.concatenate([[0], np.cumsum(np.bincount(parent, minlength=len(key)))]))
-        key, times = code[own], count[own].astype(float)
-        levels.append({"last": (key & OTHER).astype("<u2"), "share": quantised(share)})
-    return Trie.packed(levels)
+    def level(parent: np.ndarray, share: np.ndarray, size: int) -> tuple[dict, np.ndarray]:
+        taken = np.bincount(parent, share, size)
+        ends = np.cumsum(np.bincount(parent, minlength=size))
+        return {"free": quantised(np.clip(1 - taken, 1e-6, 1)), **monotone_arrays(np.concatenate([[0], ends]))}, taken
+
+    pair_at = np.flatnonzero(np.append(True, (grams[:2, 1:] != grams[:2, :-1]).any(axis=0)))
+    pair_count = np.add.reduceat(count, pair_at)
+    pair_kept = (pair_count >= least) & (grams[1, pair_at] != OTHER)
+    pair_of = np.repeat(np.arange(len(pair_at)), np.diff(np.append(pair_at, grams.shape[1])))
+    kept = (count >= least) & (grams[2] != OTHER) & pair_kept[pair_of]
+
+    pairs = pair_at[pair_kept]
+    firsts, first = np.unique(grams[0, pairs], return_inverse=True)
+    pair_share = (pair_count[pair_kept] - DISCOUNT) / first_count[pairs]
+    share = (count[kept] - DISCOUNT) / pair_count[pair_of[kept]]
+    top, taken = level(first, pair_share, len(firsts))
+    middle, _ = level((np.cumsum(pair_kept) - 1)[pair_of[kept]], share, len(pairs))
+    return Trie.packed([
+        {"last": firsts.astype("<u4"), **top},
+        {"last": grams[1, pairs].astype("<u4"), "share": quantised(pair_share), **middle},
+        {"last": grams[2, kept].astype("<u4"), "share": quantised(share)}]), firsts, taken

@@ -2,31 +2,35 @@
 
 Words are counted over all documents that may be learned from. A word's own probability is its
 share of the text, less what is set aside for unknown words: the share of words seen once, an
-estimate of how often a new one comes. Frequent contexts correct it: n-grams of frequent words lie
-in a trie that goes to every worker. It holds words and n-grams above fixed shares of the text, so
-their number is at most one over that share, however large the corpus. All other counts stay
-distributed: documents are dealt to blocks of bounded size, and each block gets the counts of the
-words in it.
+estimate of how often a new one comes. The one and two words before it correct that: every n-gram
+that occurs at least twice counts, however large the corpus. All counts stay distributed. Documents
+are dealt to blocks of bounded size, and each block gets the counts of the words in it. It sends its
+n-grams to shards by their first word, those after a frequent word also by their second. A shard
+builds a trie of what all blocks sent and answers each block for the n-grams that it holds.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postsift.llm.elias_fano_trie import BITS, ORDER, OTHER, Trie, build
-from postsift.llm.token_records import opened
+from postsift.llm.elias_fano_trie import OTHER, Trie, build, distinct, restored
 from postsift.session import scratch_path
 
 TEXT_END = b""
-#: Texts scored and n-grams looked up together, which bounds a worker's memory.
-TEXTS_AT_ONCE, GRAMS_AT_ONCE = 500, 100_000
+#: Words and n-grams that occur less often are in no context.
+LEAST = 2
+#: Words are numbered within so many parts, which their hashes choose.
+WORD_PARTS = 4096
+#: A block's texts are dealt to so many pieces, whose n-grams are handled in turn to bound memory.
+PIECES = 4
 
 
 def words_of(text: str) -> list[bytes]:
@@ -34,10 +38,14 @@ def words_of(text: str) -> list[bytes]:
     return [*text.encode().lower().split(), TEXT_END]
 
 
-def grams_of(words: np.ndarray, end: int) -> np.ndarray:
-    """The code of each word with those before it; the end mark stands before the first."""
-    padded = np.concatenate([np.full(ORDER - 2, OTHER), [end], words]).astype(np.int64)
-    return sum(padded[ORDER - 1 - back:len(padded) - back] << (BITS * back) for back in range(ORDER))
+def packed(values: np.ndarray) -> bytes:
+    """The numbers' lowest bytes, then their next ones and so on, which compresses well."""
+    return values.reshape(-1, 1).view(np.uint8).T.tobytes()
+
+
+def unpacked(data: bytes, kind: str, rows: int) -> np.ndarray:
+    parts = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(parts.T).view(kind).reshape(rows, -1)
 
 
 @dataclass
@@ -69,48 +77,123 @@ def count_words(block: pa.Table) -> pa.Table:
                     names=["block", "word", "n"])
 
 
-def count_grams(texts: list[str], frequent: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct longest n-grams of frequent words in these texts, and their counts."""
-    end = frequent.get(TEXT_END, OTHER)
-    grams = [grams_of(np.array([frequent.get(w, OTHER) for w in words_of(t)]), end) for t in texts]
-    grams = np.concatenate(grams) if grams else np.zeros(0, np.int64)
-    pairs = ((grams & OTHER) != OTHER) & ((grams >> BITS & OTHER) != OTHER)
-    return np.unique(grams[pairs], return_counts=True)
-
-
-def context_trie(learned: DataFrame, vocabulary: DataFrame, tokens: int, word_share: float,
-                 gram_share: float) -> tuple[dict[bytes, int], bytes]:
-    """Numbers of the frequent words, and the trie of frequent n-grams over them."""
-    found = vocabulary.where(F.col("count") >= max(2.0, word_share * tokens)).select("word", "count").toArrow()
-    frequent = {w: i for i, w in enumerate(found["word"].to_pylist())}
-    shared = learned.sparkSession.sparkContext.broadcast(frequent)
-
-    def count(batches):
-        for b in batches:
-            grams, n = count_grams(b["text"].to_pylist(), shared.value)
-            yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(n)], ["gram", "n"])
-
-    longest = (learned.select("text").mapInArrow(count, "gram long, n long")
-               .groupBy("gram").agg(F.sum("n").alias("n")))
-    lengths = F.explode(F.when(F.expr(f"shiftright(gram, {2 * BITS}) = {OTHER}"), F.array(F.lit(2)))
-                        .otherwise(F.array(F.lit(2), F.lit(3))))
-    kept = (longest.select("gram", "n", lengths.alias("length"))
-            .groupBy("length", F.expr(f"gram & (shiftleft(1L, {BITS} * length) - 1)").alias("code"))
-            .agg(F.sum("n").alias("n")).where(F.col("n") >= max(2.0, gram_share * tokens)).toArrow())
-    return frequent, build(found["count"].to_numpy(), *(kept[c].to_numpy() for c in ("length", "code", "n")))
-
-
-def context_log10(trie: Trie, grams: list[np.ndarray], shares: list[np.ndarray]) -> np.ndarray:
-    """Each text's log-probability from its words' n-grams and own probabilities."""
-    starts = np.cumsum([0, *map(len, grams[:-1])])
-    distinct, back = np.unique(np.concatenate(grams), return_inverse=True)
-    found = [trie.weights(distinct[i:i + GRAMS_AT_ONCE]) for i in range(0, len(distinct), GRAMS_AT_ONCE)]
-    added, factor = (np.concatenate(part) for part in zip(*found))
-    return np.add.reduceat(np.log10(added[back] + factor[back] * np.concatenate(shares)), starts)
-
-
-def log_probabilities(docs: DataFrame, learn: Column, block_bytes: int = 32_000_000,
-                      word_share: float = 2.0 ** -14, gram_share: float = 2.0 ** -20) -> DataFrame:
+@dataclass
+class Shards:
+    """Where n-grams go. Those after a frequent word are spread over several shards."""
+
+    number: int
+    frequent: np.ndarray
+    count: np.ndarray
+    parts: np.ndarray
+
+    @classmethod
+    def planned(cls, number: int, vocabulary: DataFrame, tokens: int) -> Shards:
+        """Frequent words have over a quarter of a shard's share, so there are at most four a shard."""
+        found = (vocabulary.where(F.col("count") * 4 * number > tokens).select("number", "count")
+                 .orderBy("number").toArrow())
+        # The last entry is above all words, so that a search always ends at one.
+        frequent = np.append(found["number"].to_numpy(), OTHER + 1).astype(np.uint64)
+        count = np.append(found["count"].to_numpy(), 0).astype(np.int64)
+        return cls(number, frequent, count, np.minimum(number, 1 + 4 * number * count // max(1, tokens)))
+
+    def place(self, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's place among the frequent ones, and whether it is one."""
+        at = np.searchsorted(self.frequent, word)
+        return at, self.frequent[at] == word
+
+    def of(self, grams: np.ndarray) -> np.ndarray:
+        first, second = (grams[:2] * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)).astype(np.int64)
+        at, frequent = self.place(grams[0])
+        return (first + second % np.where(frequent, self.parts[at], 1)) % self.number
+
+
+class Piece:
+    """The words of some texts in a row, and the distinct n-grams around them by shard.
+
+    ``place`` tells where a word's own number is in ``number``.
+    """
+
+    def __init__(self, texts: pa.ChunkedArray, place: dict[bytes, int], number: np.ndarray, shards: Shards):
+        texts = [np.fromiter(map(place.__getitem__, words_of(t.as_py())), np.int32) for t in texts]
+        self.lengths = np.array([len(t) for t in texts])
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.words = np.concatenate(texts)
+
+        word = number[self.words]
+        before, after = np.roll(word, 1), np.roll(word, -1)
+        before[self.starts], after[self.starts - 1] = number[place[TEXT_END]], OTHER
+        word[before == OTHER] = OTHER
+        after[word == OTHER] = OTHER
+        grams, self.gram = distinct(np.stack([before, word, after]))
+        shard = shards.of(grams)
+        order = np.argsort(shard, kind="stable")
+        self.grams, self.shard = grams[:, order], shard[order]
+        moved = np.empty(len(order), np.int32)
+        moved[order] = np.arange(len(order))
+        self.gram = moved[self.gram]
+
+
+def pieces(block: pa.Table, counts: pa.Table, shards: Shards) -> Iterator[tuple[int, pa.Table, Piece]]:
+    """The pieces of a block that have rows: their number, rows and words."""
+    place = {w: i for i, w in enumerate(counts["word"].to_pylist())}
+    number = np.where(counts["count"].to_numpy() >= LEAST, counts["number"].to_numpy(), OTHER).astype(np.uint64)
+    for i in range(PIECES):
+        rows = block.filter(pc.equal(block["piece"], i))
+        if len(rows):
+            yield i, rows, Piece(rows["text"], place, number, shards)
+
+
+def sent_grams(block: pa.Table, counts: pa.Table, shards: Shards) -> pa.Table:
+    """For each piece and shard the n-grams and how often the texts to learn from hold them."""
+    sent = []
+    for i, rows, p in pieces(block, counts, shards):
+        learn = np.repeat(rows["learn"].to_numpy(), p.lengths)
+        grams = np.concatenate([p.grams, [np.bincount(p.gram[learn], minlength=len(p.shard))]]).astype("<u4")
+        shard, starts = np.unique(p.shard, return_index=True)
+        sent += [(s, i, packed(grams[:, start:end]))
+                 for s, start, end in zip(shard.tolist(), starts, np.append(starts[1:], len(p.shard)))]
+    shard, piece, grams = zip(*sent)
+    return pa.table({"shard": pa.array(shard, pa.int64()), "block": pa.array([block["block"][0].as_py()] * len(sent), pa.int64()),
+                     "piece": pa.array(piece, pa.int64()), "grams": pa.array(grams, pa.binary())})
+
+
+def answers(sent: pa.Table, shards: Shards) -> pa.Table:
+    """What a shard's trie says of each piece's n-grams, and the shares it takes of frequent words."""
+    parts = [unpacked(x.as_py(), "<u4", 4) for x in sent["grams"]]
+    ends = np.cumsum([p.shape[1] for p in parts])
+    rows = np.concatenate(parts, axis=1)
+    grams, place = distinct(rows[:3].astype(np.uint64))
+    count = np.bincount(place, rows[3]).astype(np.int64)
+    _, word = np.unique(grams[0], return_inverse=True)
+    at, frequent = shards.place(grams[0])
+    first_count = np.where(frequent, shards.count[at], np.bincount(word, count)[word])
+    trie, firsts, taken = build(grams, count, first_count, LEAST)
+    found = Trie(np.frombuffer(trie, np.uint8)).weights(grams)[:, place]
+    said = [packed(x) for x in np.split(found, ends[:-1], axis=1)]
+    at, frequent = shards.place(firsts)
+    at, taken = at[frequent], taken[frequent]
+    return pa.table({**{c: pa.array(sent[c].to_pylist() + [None] * len(at), pa.int64()) for c in ("block", "piece", "shard")},
+                     "said": pa.array(said + [None] * len(at), pa.binary()),
+                     "frequent": pa.array([None] * len(said) + at.tolist(), pa.int64()),
+                     "taken": pa.array([None] * len(said) + taken.tolist(), pa.float64())})
+
+
+def context_log10(p: Piece, said: np.ndarray, left: np.ndarray, shards: Shards, share: np.ndarray) -> np.ndarray:
+    """Each text's log-probability from its words' contexts and own probabilities.
+
+    ``left`` is the weight that the n-grams after each frequent word leave, over all shards.
+    """
+    pair_share, pair_free, share_after, free_after = restored(np.arange(1 << 16))[said]
+    at, frequent = shards.place(p.grams[0])
+    pair_free = np.where(frequent, left[at], pair_free)
+    # An n-gram's third word is the next word of the text.
+    longest_share, longest_free = np.roll(share_after[p.gram], 1), np.roll(free_after[p.gram], 1)
+    longest_share[p.starts], longest_free[p.starts] = 0, 1
+    shorter = pair_share[p.gram] + pair_free[p.gram] * share[p.words]
+    return np.add.reduceat(np.log10(longest_share + longest_free * shorter), p.starts)
+
+
+def log_probabilities(docs: DataFrame, learn: Column, block_bytes: int = 16_000_000) -> DataFrame:
     """Log-probabilities to base 10 of every text, learned from the rows where ``learn`` holds.
 
     Returns ``doc_id``, ``held_out``, ``n_tokens`` (words and the end), ``n_known`` (tokens that the
@@ -122,45 +205,56 @@ def log_probabilities(docs: DataFrame, learn: Column, block_bytes: int = 32_000_
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
                         F.coalesce(learn, F.lit(False)).alias("learn"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocked = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(size // block_bytes + 1)))
+    blocks = size // block_bytes + 1
+    dealt = F.xxhash64("doc_id")
+    blocked = texts.withColumns({"block": F.pmod(dealt, F.lit(blocks)),
+                                 "piece": F.pmod(F.shiftright(dealt, 32), F.lit(PIECES))})
 
     path = scratch_path(spark, "word-counts")
-    one_word = Window.partitionBy("word")
+    one_word, in_part = Window.partitionBy("part", "word"), Window.partitionBy("part").orderBy("word")
     (blocked.groupBy("block").applyInArrow(count_words, "block long, word binary, n long")
+     .withColumn("part", F.pmod(F.xxhash64("word"), F.lit(WORD_PARTS)))
      .select("block", "word", F.sum("n").over(one_word).alias("count"),
-             (F.col("block") == F.min("block").over(one_word)).alias("first"))
+             (F.col("block") == F.min("block").over(one_word)).alias("first"),
+             ((F.dense_rank().over(in_part) - 1) * WORD_PARTS + F.col("part")).alias("number"))
      .write.parquet(path))
     counted = spark.read.parquet(path)
     vocabulary = counted.where("first and count > 0")
     totals = CorpusTotals(*(int(x or 0) for x in vocabulary.agg(
         F.sum("count"), F.count("*"), F.count_if(F.col("count") == 1)).first()))
 
-    frequent, trie = context_trie(texts.where("learn"), vocabulary, totals.tokens, word_share, gram_share)
-    trie_path = scratch_path(spark, "contexts") + ".trie"
-    store, name = opened(trie_path)
-    store.create_dir(name.rpartition("/")[0], recursive=True)
-    with store.open_output_stream(name) as out:
-        out.write(trie)
-    spark.sparkContext.addFile(trie_path)
-    trie_file, frequent_words = trie_path.rpartition("/")[2], spark.sparkContext.broadcast(frequent)
-
-    def score(block: pa.Table, counts: pa.Table) -> pa.Table:
-        trie, numbers = Trie(np.memmap(SparkFiles.get(trie_file), np.uint8, "r")), frequent_words.value
-        words, count = counts["word"].to_pylist(), counts["count"].to_numpy()
-        number = np.array([numbers.get(w, OTHER) for w in words])
-        base, share = totals.base_log10(count), totals.share(count)
-        place, end, rows = {w: i for i, w in enumerate(words)}, numbers.get(TEXT_END, OTHER), []
-        for i in range(0, len(block), TEXTS_AT_ONCE):
-            own = [np.array([place[w] for w in words_of(text.as_py())]) for text in block["text"][i:i + TEXTS_AT_ONCE]]
-            in_context = context_log10(trie, [grams_of(number[x], end) for x in own], [share[x] for x in own])
-            rows += [(len(x), int((count[x] > 0).sum()), totals.tokens, float(base[x].sum()), float(score))
-                     for x, score in zip(own, in_context)]
-        types = [pa.int64()] * 3 + [pa.float64()] * 2
-        held_out = pa.array([not x.as_py() for x in block["learn"]])
-        return pa.table([block["doc_id"], held_out, *(pa.array(c, t) for c, t in zip(zip(*rows), types))],
-                        names=[c.split()[0] for c in columns.split(", ")])
+    shards = Shards.planned(2 * blocks, vocabulary, totals.tokens)
+    words = counted.select("block", "word", "count", "number")
+    path = scratch_path(spark, "contexts")
+    (blocked.groupBy("block").cogroup(words.groupBy("block"))
+     .applyInArrow(lambda block, counts: sent_grams(block, counts, shards),
+                    "shard long, block long, piece long, grams binary")
+     .groupBy("shard").applyInArrow(lambda sent: answers(sent, shards),
+                                    "block long, piece long, shard long, said binary, frequent long, taken double")
+     .write.parquet(path))
+    answered = spark.read.parquet(path)
+    taken = answered.where("frequent is not null").groupBy("frequent").agg(F.sum("taken").alias("taken")).toArrow()
+    left = np.ones(len(shards.frequent))
+    left[taken["frequent"].to_numpy()] -= taken["taken"].to_numpy()
+    left = np.clip(left, 1e-6, 1)
+
+    def score(block: pa.Table, told: pa.Table) -> pa.Table:
+        counts, replies = told.filter(pc.is_valid(told["word"])), told.filter(pc.is_valid(told["said"]))
+        count, scored = counts["count"].to_numpy(), []
+        known, base, share = (count > 0).astype(int), totals.base_log10(count), totals.share(count)
+        for i, rows, p in pieces(block, counts, shards):
+            own = replies.filter(pc.equal(replies["piece"], i)).sort_by("shard")["said"]
+            said = np.concatenate([unpacked(x.as_py(), "<u2", 4) for x in own], axis=1)
+            scored.append(pa.table({
+                "doc_id": rows["doc_id"], "held_out": pc.invert(rows["learn"]), "n_tokens": pa.array(p.lengths, pa.int64()),
+                "n_known": np.add.reduceat(known[p.words], p.starts),
+                "train_tokens": pa.array([totals.tokens] * len(rows), pa.int64()),
+                "base_score": np.add.reduceat(base[p.words], p.starts),
+                "score": context_log10(p, said, left, shards, share)}))
+        return pa.concat_tables(scored)
 
     columns = (f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens long, "
                "n_known long, train_tokens long, base_score double, score double")
-    return blocked.groupBy("block").cogroup(counted.select("block", "word", "count").groupBy("block")).applyInArrow(
-        score, columns)
+    told = words.unionByName(answered.where("said is not null").select("block", "piece", "shard", "said"),
+                             allowMissingColumns=True)
+    return blocked.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(score, columns)

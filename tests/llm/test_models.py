@@ -1,6 +1,7 @@
 """Learned scores on held-out rows, and results on odd and empty input."""
 
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -45,18 +46,52 @@ def test_models_keep_odd_rows(spark, odd_docs, no_docs, sf001):
 
 
 def test_context_probabilities_sum_to_one():
-    pairs = [(0, 1, 25), (1, 2, 10), (1, 0, 12)]
-    triples = [(0, 1, 2, 8), (0, 1, 0, 9)]
-    code = [a << 16 | b for a, b, _ in pairs] + [a << 32 | b << 16 | c for a, b, c, _ in triples]
-    trie = elias_fano_trie.Trie(np.frombuffer(elias_fano_trie.build(
-        np.array([50, 30, 20]), np.array([2] * 3 + [3] * 2), np.array(code),
-        np.array([p[-1] for p in pairs + triples])), np.uint8))
-    own, other = np.array([0.5, 0.3, 0.15, 0.05]), elias_fano_trie.OTHER
+    other = elias_fano_trie.OTHER
+    grams = np.array([(0, 1, 0, 9), (0, 1, 2, 8), (0, 1, other, 8), (0, other, other, 25), (1, 0, other, 12),
+                      (1, 2, other, 10), (1, other, other, 8), (2, other, other, 20)], np.uint64).T
+    count = grams[3].astype(int)
+    buffer, _, _ = elias_fano_trie.build(grams[:3], count, np.array([50, 30, 20])[grams[0].astype(int)], least=2)
+    trie = elias_fano_trie.Trie(np.frombuffer(buffer, np.uint8))
+    own = np.array([0.5, 0.3, 0.15, 0.05])
     for before in ((other, 0), (0, 1), (2, 1), (1, 2), (other, other)):
-        grams = np.array([before[0] << 32 | before[1] << 16 | w for w in (0, 1, 2, other)])
-        added, factor = trie.weights(grams)
-        assert (added + factor * own).sum() == pytest.approx(1, abs=1e-3)
-    assert (added + factor * own).tolist() == own.tolist()
+        word = np.array([0, 1, 2, other], np.uint64)
+        longest = np.stack([np.full_like(word, before[0]), np.full_like(word, before[1]), word])
+        shorter = np.stack([longest[1], word, np.full_like(word, other)])
+        share, free = elias_fano_trie.restored(trie.weights(longest)[2:])
+        pair_share, pair_free = elias_fano_trie.restored(trie.weights(shorter)[:2])
+        chance = share + free * (pair_share + pair_free * own)
+        assert chance.sum() == pytest.approx(1, abs=1e-3)
+    assert chance.tolist() == own.tolist()
+
+
+def test_n_grams_seen_twice_count_in_a_large_corpus(spark, odd_docs):
+    # Made-up words; a few n-grams occur three times among 200,000 tokens.
+    rng = np.random.default_rng(3)
+    texts = [" ".join(f"w{i}" for i in rng.zipf(1.3, 2000) % 5000) for _ in range(100)]
+    texts += ["seldom seen words " + t for t in texts[:3]] + ["seldom seen words", "seldom words seen"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: r for r in language_model.log_probabilities(docs, F.col("doc_id") < 103, 100_000).collect()}
+    words = [[b"", *language_model.words_of(t)] for t in texts]
+    counts = [Counter(tuple(t[i:i + n]) for t in words[:103] for i in range(n == 1, len(t) - n + 1)) for n in (1, 2, 3)]
+    kept = [{}, {}]
+    for n, held in enumerate(kept, 1):
+        for gram, count in counts[n].items():
+            if count > 1:
+                held[gram[:-1]] = held.get(gram[:-1], 0) + count - elias_fano_trie.DISCOUNT
+    tokens, once = sum(counts[0].values()), sum(c == 1 for c in counts[0].values())
+
+    def chance(gram):
+        if len(gram) == 1:
+            return (1 - once / tokens) * counts[0][gram] / tokens if gram in counts[0] else once / tokens
+        times, taken = counts[len(gram) - 2][gram[:-1]], kept[len(gram) - 2].get(gram[:-1], 0)
+        count = counts[len(gram) - 1][gram]
+        share = (count - elias_fano_trie.DISCOUNT) / times if count > 1 else 0
+        return share + (1 - taken / max(1, times)) * chance(gram[1:])
+
+    for i, t in enumerate(words):
+        want = sum(np.log10(chance(tuple(t[max(0, j - 2):j + 1]))) for j in range(1, len(t)))
+        assert rows[i].score == pytest.approx(want, rel=1e-3)
+    assert rows[103].score > rows[104].score + 3
 
 
 def test_word_counts_and_scores(odd_docs, no_docs):
