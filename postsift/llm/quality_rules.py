@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 BLANKS = r"[ \t-\r]+"
 SYMBOLS = r"[#*$%&|<>]"
+#: Distinct words are counted in stretches of so many words, as their share falls with a text's length.
+STRETCH = 10_000
 
 #: Each rule's condition to fail, over the columns of ``measured``; its place here is its bit.
 RULES = {
@@ -73,6 +75,16 @@ def repeated_words(text_with_words: DataFrame) -> DataFrame:
             .drop("windows", "bits", "ordered"))
 
 
+def distinct_words() -> Column:
+    """Distinct words of each stretch of ``words``, summed over the whole text."""
+    def distinct(words: Column) -> Column:
+        return F.size(F.array_distinct(words)).cast("long")
+
+    starts = F.sequence(F.lit(1), F.size("words"), F.lit(STRETCH))
+    summed = F.aggregate(starts, F.lit(0).cast("long"), lambda n, i: n + distinct(F.slice("words", i, STRETCH)))
+    return F.when(F.size("words") > STRETCH, summed).otherwise(distinct(F.col("words")))
+
+
 def measured(docs: DataFrame) -> DataFrame:
     """``doc_id`` and what the rules look at, for every row of ``docs`` (``doc_id``, ``text``)."""
     def count(column: Column) -> Column:
@@ -87,7 +99,7 @@ def measured(docs: DataFrame) -> DataFrame:
         count(F.regexp_count("text", F.lit(SYMBOLS))).alias("n_symbols"),
         count(F.size("lines")).alias("n_lines"),
         count(F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
-        "n_repeat_words", count(F.size(F.array_distinct("words"))).alias("n_distinct_words"),
+        "n_repeat_words", distinct_words().alias("n_distinct_words"),
         count(F.length(F.regexp_replace("text", r"[^\p{Lu}]+", ""))).alias("n_upper"))
 
 

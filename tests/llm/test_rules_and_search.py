@@ -36,6 +36,16 @@ def test_rules_measure_as_plain_python_does(odd_docs, no_docs):
         assert a.failed_only == sum(r.failures & policy.bits == bit for r in rows)
 
 
+def test_distinct_words_do_not_depend_on_length(spark):
+    # Made-up texts: a book that draws on 6,000 words, and one that draws on 60.
+    book = " ".join(f"word{i % 6000}" for i in range(125_000))
+    poor = " ".join(f"word{i % 60}" for i in range(125_000))
+    rows = quality_rules.ledger(spark.createDataFrame(list(enumerate([book, poor])), "doc_id long, text string")).collect()
+    bit = 1 << list(quality_rules.RULES).index("few_distinct_words")
+    assert {r.doc_id: (r.n_distinct_words, bool(r.failures & bit)) for r in rows} == {
+        0: (12 * 6000 + 5000, False), 1: (13 * 60, True)}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (3, 2)]
     found = components(spark.createDataFrame(links, "u long, v long")).collect()
