@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from postsift.plans import archive_jobs
 from postsift.sources.landing import earliest_copies, parse_lines, quarantine_report, valid_posts
 
 GOOD = '{"post_id": 1, "created_at": "2024-03-01T00:00:00.5Z", "text": "hi", "hashtags": ["a"]}'
@@ -53,3 +54,13 @@ def test_report_and_dedup(parsed):
     dedup = earliest_copies(valid_posts(parsed, "path", "line_no"))
     assert dedup.where("post_id = 1").first()["line_no"] == 1
     assert dedup.count() == 3
+
+
+def test_ingest_writes_every_invalid_line_to_a_quarantine(spark, tmp_path, monkeypatch):
+    rows = [("landing/a.jsonl", i + 1, line) for i, (line, _) in enumerate(LINES)]
+    spark.createDataFrame(rows, "path string, line_no int, line string").write.parquet(str(tmp_path / "landing_lines.parquet"))
+    monkeypatch.setattr(archive_jobs, "scratch_path", lambda _, *parts: str(tmp_path.joinpath(*parts)))
+    valid = archive_jobs.ingest_landing_posts(spark, str(tmp_path)).count()
+    held = spark.read.parquet(str(tmp_path / "quarantine")).collect()
+    assert {(r.path, r.line_no, r.line) for r in held} == {row for row, (_, ok) in zip(rows, LINES) if not ok}
+    assert valid + len(held) == len(LINES)
