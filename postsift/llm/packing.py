@@ -4,8 +4,8 @@ Whole windows are cut from long documents first. What remains of each document g
 smallest context tier that holds it. Each tier is packed into windows of its own size, largest
 tier first; the gap behind a long piece is filled with pieces of the same or shorter tiers, whole
 ones while any fits, then one that is cut to fit exactly. Each partition packs for itself, so no
-shuffle takes place, and only the last window of a partition can be left partly empty. Windows of
-one size are dealt to step groups of equal token count.
+text is shuffled, and only the last window of a partition can be left partly empty. Windows of one
+size are dealt to step groups of equal token count, which run on from partition to partition.
 """
 
 from __future__ import annotations
@@ -16,13 +16,17 @@ from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from postsift.llm.word_tokens import loaded
+from postsift.session import scratch_path
 
 END_ID = (1).to_bytes(4, "little")
 SCHEMA = ("start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "
-          "offset long, window int, step_group long")
+          "offset long, window int, place long")
+#: Bits of a sequence id below its partition, and of a step group below its window size.
+PARTITION_BITS, GROUP_BITS = 33, 40
 
 
 @dataclass
@@ -46,7 +50,6 @@ class Packer:
 
     tiers: tuple[int, ...]
     first_id: int
-    step_tokens: int
     pools: dict[int, list[Piece]] = field(default_factory=dict)
     made: dict[int, int] = field(default_factory=dict)
 
@@ -102,13 +105,11 @@ class Packer:
 
     def _close(self, tier: int, pieces: list[Piece]) -> Iterator[tuple]:
         sequence = self.first_id + sum(self.made.values())
-        group = (self.first_id + (self.tiers.index(tier) << 29)
-                 + self.made[tier] * tier // self.step_tokens)
+        place, offset = self.made[tier], 0
         self.made[tier] += 1
-        offset = 0
         for p in pieces:
             yield (p.doc_id, p.start, len(p), zlib.crc32(p.ids), p.doc_tokens, sequence, offset,
-                   tier, group)
+                   tier, place)
             offset += len(p)
 
 
@@ -119,14 +120,14 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, tiers: tuple[int, ...]
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. A document is its text's
     ids and then id 1, so null and empty texts hold one token. Repeated rows are packed each.
     ``window`` is the sequence's tier; ``step_group`` numbers groups of ``step_tokens`` tokens
-    within a tier, apart for each partition.
+    within a tier, of which only the last can hold fewer.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     names = ["doc_id", *(c.split()[0] for c in SCHEMA.split(", "))]
 
     def pack(batches):
         tokens = loaded(tokenizer_path, keeps_blanks=False)
-        packer = Packer(tiers, TaskContext.get().partitionId() << 33, step_tokens)
+        packer = Packer(tiers, TaskContext.get().partitionId() << PARTITION_BITS)
         doc_id = pa.null()
 
         def rows(found):
@@ -144,4 +145,11 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, tiers: tuple[int, ...]
         if doc_id != pa.null():
             yield rows(packer.pack(last=True))
 
-    return docs.select("doc_id", "text").mapInArrow(pack, f"doc_id {kind}, {SCHEMA}")
+    path = scratch_path(docs.sparkSession, "sequences")
+    docs.select("doc_id", "text").mapInArrow(pack, f"doc_id {kind}, {SCHEMA}").write.parquet(path)
+    packed = docs.sparkSession.read.parquet(path).withColumn("partition", F.shiftright("sequence_id", PARTITION_BITS))
+    earlier = Window.partitionBy("window").orderBy("partition").rowsBetween(Window.unboundedPreceding, -1)
+    made = packed.groupBy("window", "partition").agg((F.max("place") + 1).alias("made")).select(
+        "window", "partition", F.coalesce(F.sum("made").over(earlier), F.lit(0)).alias("before"))
+    group = F.expr(f"shiftleft(bigint(window), {GROUP_BITS}) + (before + place) * window div {step_tokens}")
+    return packed.join(F.broadcast(made), ["window", "partition"]).select(*names[:-1], group.alias("step_group"))

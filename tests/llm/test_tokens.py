@@ -62,6 +62,18 @@ def test_tree_encoding_equals_the_library_and_decodes(odd_docs, no_docs, vocabul
     assert byte_bpe_tree.encode_texts(no_docs, path).count() == 0
 
 
+def test_step_groups_fill_across_partitions(spark, sf001, vocabularies):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").repartition(7)
+    packed = packing.pack_documents(docs, f"{vocabularies}/word_bpe_49k.json", step_tokens=16_384)
+    sizes = {}
+    for r in packed.select("window", "step_group", "sequence_id").distinct().collect():
+        groups = sizes.setdefault(r.window, {})
+        groups[r.step_group] = groups.get(r.step_group, 0) + r.window
+    for groups in sizes.values():
+        assert {groups[g] for g in sorted(groups)[:-1]} <= {16_384} and groups[max(groups)] <= 16_384
+    assert len({g for groups in sizes.values() for g in groups}) == sum(map(len, sizes.values()))
+
+
 def test_packing_places_every_token_once(odd_docs, no_docs, vocabularies):
     path = os.path.join(vocabularies, "word_bpe_49k.json")
     own = WordTokens(path, keeps_blanks=False)
