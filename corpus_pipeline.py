@@ -29,10 +29,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near-copies, once."""
+    """Keep the document with the smallest id of every group of near-copies, once.
+
+    Documents are told apart by id and text, so different texts may share an id. One without an id
+    is kept if no near-copy has one; of several such, one is kept.
+    """
     let_workers_import(spark)
-    kept = near_duplicates.near_duplicates(docs).select(F.col("component_id").alias("doc_id")).distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    row = F.xxhash64("doc_id", "text")
+    found = near_duplicates.near_duplicates(docs.select(row.alias("doc_id"), "text"))
+    ids = docs.select(row.alias("row"), "doc_id").distinct()
+    kept = (found.select(F.col("doc_id").alias("row"), "component_id").distinct().join(ids, "row")
+            .groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row")).alias("first"))
+            .select(F.col("first.row").alias("row")))
+    return docs.withColumn("row", row).join(kept, "row", "left_semi").dropDuplicates(["row"]).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -111,6 +111,15 @@ def test_search_recall_on_the_embeddings_table(spark, sf001):
     assert len(found & true) >= 0.9 * len(true)
 
 
+def test_near_copies_without_or_with_shared_ids(spark, sf001):
+    # Made-up texts; the long ones differ in all words.
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(80)) for x in "abcd")
+    rows = [(1, a), (1, b), (None, c), (None, c), (None, d), (7, d), (5, d), (5, d), (None, a)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, sf001).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, a), (1, b), (None, c), (5, d)])
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, sf001, odd_docs, no_docs):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     odd = odd_docs.select("doc_id", "text", F.lit(None).cast("string").alias("lang"), "score")
