@@ -47,32 +47,27 @@ def repeated_words(text_with_words: DataFrame) -> DataFrame:
     """Add ``n_repeat_words``: words inside three-word windows that occur twice or more.
 
     Windows are compared by a 64-bit hash. Most texts repeat none, which the number of distinct
-    hashes tells. In others each hash takes its window's place into its low bits, so that sorting
-    brings repeats together, and each repeated window adds those of its three words that the one
-    before did not cover.
+    hashes tells. In others the hashes are sorted with their windows' places, which brings repeats
+    together, and each repeated window adds those of its three words that the one before did not
+    cover.
     """
     windows = F.when(F.size("words") > 2, F.transform(
         F.sequence(F.lit(0), F.size("words") - 3),
         lambda i: F.xxhash64(F.get("words", i), F.get("words", i + 1), F.get("words", i + 2))))
-    hashed = text_with_words.withColumn("windows", windows).withColumn(
-        "bits", F.length(F.bin(F.size("words").cast("long"))))
-    with_places = F.transform("windows", lambda h, i: F.call_function("shiftleft", h, F.col("bits")).bitwiseOR(i))
+    hashed = text_with_words.withColumn("windows", windows)
+    with_places = F.transform("windows", lambda h, i: F.struct(h.alias("hash"), i.cast("long").alias("place")))
     ordered = F.when(F.size(F.array_distinct("windows")) < F.size("windows"), F.sort_array(with_places))
 
-    def hash_of(window: Column) -> Column:
-        return F.call_function("shiftright", window, F.col("bits"))
-
-    repeated = F.filter("ordered", lambda w, j: (hash_of(w) == hash_of(F.get("ordered", j + 1)))
-                        | (hash_of(w) == hash_of(F.get("ordered", j - 1))))
-    place = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bits")) - 1
+    repeated = F.filter("ordered", lambda w, j: (w.hash == F.get("ordered", j + 1).hash)
+                        | (w.hash == F.get("ordered", j - 1).hash))
     covered = F.aggregate(
-        F.sort_array(F.transform(repeated, lambda w: w.bitwiseAND(place))),
+        F.sort_array(F.transform(repeated, lambda w: w.place)),
         F.struct(F.lit(0).cast("long").alias("n"), F.lit(-3).cast("long").alias("last")),
         lambda a, i: F.struct((a.n + F.least(F.lit(3).cast("long"), i - a.last)).alias("n"), i.alias("last")),
         lambda a: a.n)
     return (hashed.withColumn("ordered", ordered)
             .withColumn("n_repeat_words", F.coalesce(covered, F.lit(0).cast("long")))
-            .drop("windows", "bits", "ordered"))
+            .drop("windows", "ordered"))
 
 
 def distinct_words() -> Column:

@@ -36,6 +36,14 @@ def test_rules_measure_as_plain_python_does(odd_docs, no_docs):
         assert a.failed_only == sum(r.failures & policy.bits == bit for r in rows)
 
 
+def test_windows_repeat_only_if_their_whole_hashes_agree(spark):
+    # The hashes of the first two windows agree in their low 44 bits; all other words are made up, too.
+    words = ["x1622621", "and", "so", "on", "x4098984", "and", "so", "forth", *"one two three four one two three".split()]
+    text = " ".join(words + [f"w{i}" for i in range(600_000)])
+    row = quality_rules.ledger(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert row.n_repeat_words == 6
+
+
 def test_distinct_words_do_not_depend_on_length(spark):
     # Made-up texts: a book that draws on 6,000 words, and one that draws on 60.
     book = " ".join(f"word{i % 6000}" for i in range(125_000))
