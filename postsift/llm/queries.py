@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postsift.llm import (byte_bpe_tree, language_id, language_model, let_workers_import, near_duplicates,
-                          packing, quality_model, quality_rules, token_counts, token_records, vector_search)
+from postsift.llm import (byte_bpe_tree, importance_resampling, language_id, language_model, let_workers_import,
+                          lexical_search, minhash_duplicates, near_duplicates, packing, quality_model, quality_rules,
+                          token_counts, token_records, vector_search)
 from postsift.llm.text_features import learning_part
 from postsift.session import scratch_path
 from postsift.sources.tables import read_table
@@ -105,3 +106,19 @@ def document_log_probabilities(spark: SparkSession, tables_dir: str) -> DataFram
     """Score every document with a language model of six sevenths of them."""
     return language_model.log_probabilities(
         documents(spark, tables_dir), learning_part(F.col("doc_id"), parts=7, held_out=2))
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw a tenth of the longer documents, those likest to the benchmark's texts first."""
+    return importance_resampling.resample(
+        documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark"), max_words=1)
+
+
+def shingle_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group documents that share 85% of their three-word shingles."""
+    return minhash_duplicates.near_duplicates(documents(spark, tables_dir), shingle_words=3, percent=85)
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return lexical_search.search(documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark"))
