@@ -7,10 +7,13 @@ ends. Two sets agree in a bin with a chance equal to their similarity, and the s
 agree in strays less from it than that of independent minima.
 
 Bins form bands, and documents that agree in a whole band share a bucket. Within a bucket all
-members are compared with a few hubs, by their full sets. Only buckets that then still hold
-several components go on, with four times as many hubs, taken from different components. So a
-large group of copies costs a few comparisons for each of its members, and yet every pair that
-shares a bucket ends up compared or in one component.
+members are compared with a few hubs, by their full sets. So a large group of copies costs a few
+comparisons for each of its members. Buckets that then still hold several components are settled
+by their common set: the shingles of more than half the members. Two members differ by as much as
+both differ from it, less twice what these differences share. So the member nearest to the common
+set is similar to all that any member can be similar to without sharing a difference. For the rest
+shared differences are counted. One that very many members share becomes a bucket of its own, of
+at most half the size, and is settled likewise. No link within a bucket is lost.
 """
 
 from __future__ import annotations
@@ -26,8 +29,10 @@ from postsift.session import scratch_path
 
 #: Forty bands of seven bins miss two sets of similarity 0.85 twice in ten million times.
 BANDS, BINS_A_BAND = 40, 7
-#: Hubs of a bucket in the first round.
-FIRST_HUBS = 4
+#: How many members of a bucket all others are compared with.
+HUBS = 4
+#: Most members of which pairs that share a difference are counted.
+FEW = 200
 #: Shingles turned to sketches at once, which bounds a worker's memory.
 SHINGLES_AT_ONCE = 200_000
 ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
@@ -85,7 +90,7 @@ def band_keys(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def marked(docs: DataFrame, shingle_words: int, least: int) -> DataFrame:
-    """``doc_id`` with its set of shingles, their number, a digest that names the set, and its buckets.
+    """``doc_id``, ``text_key``, the number of shingles, a digest that names their set, and its buckets.
 
     Sets of fewer than ``least`` shingles lie in no bucket. Among ten billion different sets about
     three pairs share a digest by chance.
@@ -100,20 +105,32 @@ def marked(docs: DataFrame, shingle_words: int, least: int) -> DataFrame:
                     total += len(sets[-1])
                 size = np.array([len(s) for s in sets])
                 keys = band_keys([s for s in sets if len(s) >= least])
-                digest = np.array([mixed(s ^ ODD[1]).sum(dtype=np.uint64) for s in sets], np.uint64)
+                ends = np.concatenate([[0], np.cumsum((size >= least) * BANDS)])
+                yield pa.RecordBatch.from_arrays(
+                    [b["doc_id"].slice(start, len(sets)), b["text_key"].slice(start, len(sets)), pa.array(size), digests(sets),
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys.ravel()))],
+                    ["doc_id", "text_key", "size", "node", "buckets"])
+                start += len(sets)
+
+    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
+            .mapInArrow(mark, "doc_id long, text_key long, size long, node long, buckets array<long>"))
+
 
-                def lists(lengths, values):
-                    ends = np.concatenate([[0], np.cumsum(lengths)])
-                    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
+def digests(sets: list[np.ndarray]) -> pa.Array:
+    return pa.array(np.array([mixed(s ^ ODD[1]).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64))
 
+
+def full_sets(docs: DataFrame, text_keys: DataFrame, shingle_words: int) -> DataFrame:
+    """``node`` and ``shingles`` of the sets whose texts are asked for."""
+    def read(batches):
+        for b in batches:
+            for i in range(0, len(b), 500):
+                sets = [shingles(t, shingle_words) for t in b["text"].slice(i, 500).to_pylist()]
                 yield pa.RecordBatch.from_arrays(
-                    [b["doc_id"].slice(start, len(sets)), pa.array(size), pa.array(digest.view(np.int64)),
-                     lists(size, np.concatenate(sets).view(np.int64)), lists((size >= least) * BANDS, keys.ravel())],
-                    ["doc_id", "size", "node", "shingles", "buckets"])
-                start += len(sets)
+                    [digests(sets), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["node", "shingles"])
 
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-            .mapInArrow(mark, "doc_id long, size long, node long, shingles array<long>, buckets array<long>"))
+    return (docs.select("text", F.xxhash64("text").alias("text_key")).join(text_keys, "text_key", "left_semi").select("text")
+            .mapInArrow(read, "node long, shingles array<long>").dropDuplicates(["node"]))
 
 
 def unsettled(members: DataFrame) -> DataFrame:
@@ -123,12 +140,14 @@ def unsettled(members: DataFrame) -> DataFrame:
     return members.join(several, "bucket", "left_semi")
 
 
-def with_hubs(members: DataFrame, hubs: int) -> DataFrame:
-    """Give each member up to ``hubs`` of its bucket's members, from as many components as possible."""
-    slot = F.pmod(F.xxhash64("component"), F.lit(hubs))
-    hub = F.struct(F.xxhash64("node").alias("place"), "node", "size", "component")
-    chosen = members.groupBy("bucket", slot.alias("slot")).agg(F.min(hub).alias("hub"))
-    return members.join(chosen.groupBy("bucket").agg(F.collect_list("hub").alias("hubs")), "bucket")
+def hub_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """Each member with up to ``HUBS`` others of its bucket, unless their sizes differ too much."""
+    slot = F.pmod(F.xxhash64("node"), F.lit(HUBS))
+    first = members.groupBy("bucket", slot.alias("slot")).agg(
+        F.min(F.struct(F.xxhash64("node").alias("place"), "node", "size")).alias("hub")).select("bucket", "hub")
+    near = 100 * F.least("size", "hub.size") >= percent * F.greatest("size", "hub.size")
+    return members.join(first, "bucket").where(near & (F.col("node") != F.col("hub.node"))).select(
+        F.least("node", "hub.node").alias("u"), F.greatest("node", "hub.node").alias("v")).distinct()
 
 
 def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -139,30 +158,60 @@ def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * common >= percent * (F.size("one") + F.size("other") - common)).select("u", "v")
 
 
+def differences(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``members`` with what tells each from its bucket's common set, and their ``excess``.
+
+    Two members that share no difference are similar enough if their excesses add up to 0 or less.
+    """
+    held = members.select("bucket", "node").join(sets, "node")
+    half = members.groupBy("bucket").agg((F.count("*") / 2).alias("half"))
+    common = (held.select("bucket", F.explode("shingles").alias("shingle")).groupBy("bucket", "shingle").count()
+              .join(half, "bucket").where("count > half").groupBy("bucket").agg(F.collect_list("shingle").alias("common")))
+    own, shared = F.col("shingles"), F.coalesce("common", F.array().cast("array<long>"))
+    return (members.join(sets, "node").join(common, "bucket", "left")
+            .withColumn("apart", F.concat(F.array_except(own, shared), F.array_except(shared, own)))
+            .withColumn("excess", (100 + percent) * F.size("apart") - (100 - percent) * F.col("size"))
+            .select("bucket", "node", "size", "component", "apart", "excess"))
+
+
 def linked(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``node`` and ``component`` of the sets that have links.
 
-    ``members`` lists the sets in each bucket (``bucket``, ``node``, ``size`` and ``component``), and
-    ``sets`` the ``shingles`` of each ``node``.
+    ``members`` lists the sets in each bucket (``bucket``, ``node`` and ``size``) and ``sets`` their
+    ``shingles``.
     """
-    found, hubs = members.sparkSession.createDataFrame([], "node long, component long"), FIRST_HUBS
-    members = unsettled(members).checkpoint()
-    sets = sets.join(members.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]).checkpoint()
+    def open_buckets(members: DataFrame) -> DataFrame:
+        return unsettled(members.select("bucket", "node", "size").join(found, "node", "left").withColumn(
+            "component", F.coalesce("component", "node"))).checkpoint()
+
+    found = components(similar(hub_pairs(members, percent), sets, percent))
+    members = open_buckets(members)
     while not members.isEmpty():
-        met = with_hubs(members, hubs)
-        pairs = met.select("node", "size", "component", F.explode("hubs").alias("hub")).where(
-            (F.col("component") != F.col("hub.component"))
-            & (100 * F.least("size", "hub.size") >= percent * F.greatest("size", "hub.size")))
-        pairs = pairs.select(F.least("node", "hub.node").alias("u"), F.greatest("node", "hub.node").alias("v")).distinct()
+        apart = differences(members, sets, percent).checkpoint()
+        nearest = apart.groupBy("bucket").agg(F.min(F.struct("excess", "node")).alias("nearest"))
+        near = apart.join(nearest, "bucket").where("excess + nearest.excess <= 0 and node != nearest.node").select(
+            F.col("node").alias("u"), F.col("nearest.node").alias("v"))
+        filed = apart.select("bucket", F.explode("apart").alias("difference"), "node", "size", "component", "excess")
+        sharing = filed.groupBy("bucket", "difference").agg(
+            F.count("*").alias("n"), F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").drop("a", "b")
+        filed = filed.join(sharing, ["bucket", "difference"]).checkpoint()
         known = found.select(F.col("node").alias("u"), F.col("component").alias("v"))
-        found = components(similar(pairs, sets, percent).unionByName(known))
-        left = met.where(~F.array_contains("hubs.node", F.col("node"))).select("bucket", "node", "size")
-        members = unsettled(left.join(found, "node", "left").withColumn(
-            "component", F.coalesce("component", "node"))).checkpoint()
-        hubs *= 4
+        found = components(near.unionByName(counted(filed.where(F.col("n") <= FEW), percent)).unionByName(known))
+        members = open_buckets(filed.where(F.col("n") > FEW).withColumn("bucket", F.xxhash64("bucket", "difference")))
     return found
 
 
+def counted(filed: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``u``, ``v``) of different components that share enough differences for their excesses."""
+    member = F.struct("node", "component", "excess")
+    pairs = (filed.groupBy("bucket", "difference").agg(F.collect_list(member).alias("held"))
+             .select("bucket", "held", F.explode("held").alias("one")).select("bucket", "one", F.explode("held").alias("other"))
+             .where("one.node < other.node and one.component != other.component"))
+    return (pairs.groupBy("bucket", F.col("one.node").alias("u"), F.col("other.node").alias("v"))
+            .agg(F.count("*").alias("n"), F.first(F.col("one.excess") + F.col("other.excess")).alias("excess"))
+            .where(F.col("excess") <= 2 * (100 + percent) * F.col("n")).select("u", "v"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
 
@@ -173,13 +222,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     without an id link like others; if no row of their component has one, they have no
     ``component_id`` and are kept.
     """
-    path = scratch_path(docs.sparkSession, "shingles")
+    spark = docs.sparkSession
+    path, keys_path = scratch_path(spark, "sketches"), scratch_path(spark, "text-keys")
     # Smaller sets are similar enough only if they are equal.
     least = next((n for n in range(1, 100) if 100 * n >= percent * (n + 1)), 100)
     marked(docs, shingle_words, least).write.parquet(path)
-    rows = docs.sparkSession.read.parquet(path)
+    rows = spark.read.parquet(path)
     filed = rows.dropDuplicates(["node"]).select("node", "size", F.explode("buckets").alias("bucket"))
-    found = linked(filed.withColumn("component", F.col("node")), rows.select("node", "shingles"), percent)
+    members = unsettled(filed.withColumn("component", F.col("node"))).checkpoint()
+    # One text of each set that shares a bucket; written, so that Spark knows how few they are.
+    (rows.groupBy("node").agg(F.min("text_key").alias("text_key"))
+     .join(members.select("node").distinct(), "node", "left_semi").select("text_key").write.parquet(keys_path))
+    found = linked(members, full_sets(docs, spark.read.parquet(keys_path), shingle_words).checkpoint(), percent)
     named = (rows.where("size > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(found, "node", "left")
              .withColumn("component", F.coalesce("component", "node")))
     least_id = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
