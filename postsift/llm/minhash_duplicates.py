@@ -8,8 +8,9 @@ agree in strays less from it than that of independent minima.
 
 Bins form bands, and documents that agree in a whole band share a bucket. Within a bucket all
 members are compared with a few hubs, by their full sets. So a large group of copies costs a few
-comparisons for each of its members. Buckets that then still hold several components are settled
-by their common set: the shingles of more than half the members. Two members differ by as much as
+comparisons for each of its members. Where several components are left in a bucket, its pairs are
+compared if its members are few. Larger buckets are settled by their common set: the shingles of
+more than half the members. Two members differ by as much as
 both differ from it, less twice what these differences share. So the member nearest to the common
 set is similar to all that any member can be similar to without sharing a difference. For the rest
 shared differences are counted. One that very many members share becomes a bucket of its own, of
@@ -21,7 +22,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postsift.llm.components import components
@@ -31,8 +32,8 @@ from postsift.session import scratch_path
 BANDS, BINS_A_BAND = 40, 7
 #: How many members of a bucket all others are compared with.
 HUBS = 4
-#: Most members of which pairs that share a difference are counted.
-FEW = 200
+#: Most members of a bucket, or sharers of a difference, whose pairs are listed.
+FEW = 100
 #: Shingles turned to sketches at once, which bounds a worker's memory.
 SHINGLES_AT_ONCE = 200_000
 ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
@@ -134,10 +135,15 @@ def full_sets(docs: DataFrame, text_keys: DataFrame, shingle_words: int) -> Data
 
 
 def unsettled(members: DataFrame) -> DataFrame:
-    """The members of buckets that hold more than one component."""
-    several = (members.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b"))
-               .where("a < b").select("bucket"))
-    return members.join(several, "bucket", "left_semi")
+    """The members of buckets that hold more than one component, and how many (``n``) each holds."""
+    several = (members.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b"), F.count("*").alias("n"))
+               .where("a < b").select("bucket", "n"))
+    return members.join(several, "bucket")
+
+
+def near_size(percent: int, one: str, other: str) -> Column:
+    """Whether sets of these sizes can be similar enough."""
+    return 100 * F.least(one, other) >= percent * F.greatest(one, other)
 
 
 def hub_pairs(members: DataFrame, percent: int) -> DataFrame:
@@ -145,9 +151,16 @@ def hub_pairs(members: DataFrame, percent: int) -> DataFrame:
     slot = F.pmod(F.xxhash64("node"), F.lit(HUBS))
     first = members.groupBy("bucket", slot.alias("slot")).agg(
         F.min(F.struct(F.xxhash64("node").alias("place"), "node", "size")).alias("hub")).select("bucket", "hub")
-    near = 100 * F.least("size", "hub.size") >= percent * F.greatest("size", "hub.size")
-    return members.join(first, "bucket").where(near & (F.col("node") != F.col("hub.node"))).select(
-        F.least("node", "hub.node").alias("u"), F.greatest("node", "hub.node").alias("v")).distinct()
+    return (members.join(first, "bucket").where(near_size(percent, "size", "hub.size") & (F.col("node") != F.col("hub.node")))
+            .select(F.least("node", "hub.node").alias("u"), F.greatest("node", "hub.node").alias("v")).distinct())
+
+
+def all_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different components in buckets of few members."""
+    held = members.groupBy("bucket").agg(F.collect_list(F.struct("node", "size", "component")).alias("held"))
+    return (held.select("held", F.explode("held").alias("one")).select("one", F.explode("held").alias("other"))
+            .where(near_size(percent, "one.size", "other.size") & F.expr("one.node < other.node and one.component != other.component"))
+            .select(F.col("one.node").alias("u"), F.col("other.node").alias("v")).distinct())
 
 
 def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -184,30 +197,32 @@ def linked(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         return unsettled(members.select("bucket", "node", "size").join(found, "node", "left").withColumn(
             "component", F.coalesce("component", "node"))).checkpoint()
 
+    def joined(links: DataFrame) -> DataFrame:
+        return components(links.unionByName(found.select(F.col("node").alias("u"), F.col("component").alias("v"))))
+
     found = components(similar(hub_pairs(members, percent), sets, percent))
     members = open_buckets(members)
+    found = joined(similar(all_pairs(members.where(F.col("n") <= FEW), percent), sets, percent))
+    members = open_buckets(members.where(F.col("n") > FEW))
     while not members.isEmpty():
         apart = differences(members, sets, percent).checkpoint()
         nearest = apart.groupBy("bucket").agg(F.min(F.struct("excess", "node")).alias("nearest"))
         near = apart.join(nearest, "bucket").where("excess + nearest.excess <= 0 and node != nearest.node").select(
             F.col("node").alias("u"), F.col("nearest.node").alias("v"))
-        filed = apart.select("bucket", F.explode("apart").alias("difference"), "node", "size", "component", "excess")
-        sharing = filed.groupBy("bucket", "difference").agg(
-            F.count("*").alias("n"), F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").drop("a", "b")
-        filed = filed.join(sharing, ["bucket", "difference"]).checkpoint()
-        known = found.select(F.col("node").alias("u"), F.col("component").alias("v"))
-        found = components(near.unionByName(counted(filed.where(F.col("n") <= FEW), percent)).unionByName(known))
-        members = open_buckets(filed.where(F.col("n") > FEW).withColumn("bucket", F.xxhash64("bucket", "difference")))
+        filed = unsettled(apart.select(F.explode("apart").alias("difference"), "bucket", "node", "size", "component", "excess")
+                          .withColumnRenamed("bucket", "within").withColumn("bucket", F.xxhash64("within", "difference"))).checkpoint()
+        found = joined(near.unionByName(counted(filed.where(F.col("n") <= FEW), percent)))
+        members = open_buckets(filed.where(F.col("n") > FEW))
     return found
 
 
 def counted(filed: DataFrame, percent: int) -> DataFrame:
     """Pairs (``u``, ``v``) of different components that share enough differences for their excesses."""
     member = F.struct("node", "component", "excess")
-    pairs = (filed.groupBy("bucket", "difference").agg(F.collect_list(member).alias("held"))
-             .select("bucket", "held", F.explode("held").alias("one")).select("bucket", "one", F.explode("held").alias("other"))
+    pairs = (filed.groupBy("within", "bucket").agg(F.collect_list(member).alias("held"))
+             .select("within", "held", F.explode("held").alias("one")).select("within", "one", F.explode("held").alias("other"))
              .where("one.node < other.node and one.component != other.component"))
-    return (pairs.groupBy("bucket", F.col("one.node").alias("u"), F.col("other.node").alias("v"))
+    return (pairs.groupBy("within", F.col("one.node").alias("u"), F.col("other.node").alias("v"))
             .agg(F.count("*").alias("n"), F.first(F.col("one.excess") + F.col("other.excess")).alias("excess"))
             .where(F.col("excess") <= 2 * (100 + percent) * F.col("n")).select("u", "v"))
 
