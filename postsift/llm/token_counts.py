@@ -35,10 +35,10 @@ def chunks_of(text: str, chunk_chars: int, overlap: int) -> Iterator[tuple[str,
 
     A text with separators on which the tokenizer and Python disagree stays in one chunk.
     """
-    start, first = 0, True
+    start, first, whole = 0, True, SEPARATORS.search(text) is not None
     while True:
         cut = start + chunk_chars
-        if cut >= len(text) or SEPARATORS.search(text):
+        if cut >= len(text) or whole:
             yield text[start:], first, -1
             return
         reach = overlap_after(text, cut, overlap)
