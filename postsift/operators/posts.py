@@ -32,6 +32,17 @@ def latest_deliveries(feed: DataFrame) -> DataFrame:
     return feed.groupBy("post_id").agg(latest).select("post_id", "d.*")
 
 
+def values_after(feed: DataFrame, value: str, seconds: dict[str, int]) -> DataFrame:
+    """``post_id``, ``created_at`` and a post's ``value`` some seconds after it was created.
+
+    Each column of ``seconds`` takes the latest delivery that had arrived by then, and is null if none had.
+    """
+    age = F.unix_micros("received_at") - F.unix_micros("created_at")
+    known = {name: age <= s * 1_000_000 for name, s in seconds.items()}
+    return feed.groupBy("post_id").agg(F.min("created_at").alias("created_at"), *(
+        F.max_by(value, F.when(by_then, F.col("received_at"))).alias(name) for name, by_then in known.items()))
+
+
 def drop_repeated_deliveries(feed: DataFrame) -> DataFrame:
     """Keep each distinct delivery once; redeliveries with a newer arrival stay.
 
