@@ -16,16 +16,21 @@ from postsift.session import scratch_path
 from postsift.sources.tables import read_table
 
 
+def beside_text(docs: DataFrame) -> DataFrame:
+    """``text`` and each whole row as ``document``, so that no result can replace one of its columns."""
+    return docs.select("text", F.struct(*(docs[c] for c in docs.columns)).alias("document"))
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality classifier scores below its threshold."""
     model = quality_model.fit(learning_documents(spark, tables_dir), read_table(spark, tables_dir, "labels"))
-    return quality_model.score(docs, model).where(F.col("quality_score") >= GOOD_ENOUGH).select(docs.columns)
+    return quality_model.score(beside_text(docs), model).where(F.col("quality_score") >= GOOD_ENOUGH).select("document.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without letters and those far from every learned language."""
     model = language_id.fit(learning_documents(spark, tables_dir))
-    return language_id.predict(docs, model).where("not lang_rejected").select(docs.columns)
+    return language_id.predict(beside_text(docs), model).where("not lang_rejected").select("document.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -41,7 +46,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: st
     kept = (found.select(F.col("doc_id").alias("row"), "component_id").distinct().join(ids, "row")
             .groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row")).alias("first"))
             .select(F.col("first.row").alias("row")))
-    return docs.withColumn("row", row).join(kept, "row", "left_semi").dropDuplicates(["row"]).select(docs.columns)
+    return (beside_text(docs).select(F.xxhash64("document.doc_id", "text").alias("row"), "document")
+            .join(kept, "row", "left_semi").dropDuplicates(["row"]).select("document.*"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
