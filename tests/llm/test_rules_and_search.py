@@ -128,6 +128,16 @@ def test_near_copies_without_or_with_shared_ids(spark, sf001):
     assert Counter(map(tuple, kept)) == Counter([(1, a), (1, b), (None, c), (5, d)])
 
 
+def test_pipeline_stages_keep_the_values_of_clashing_columns(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").where("doc_id < 60").select(
+        "doc_id", "text", *(F.concat(F.lit(c), "doc_id").alias(c) for c in ("quality_score", "score", "lang_pred", "lang_rejected", "row", "document")))
+    given = set(map(tuple, docs.collect()))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, sf001)
+        found = set(map(tuple, kept.collect()))
+        assert kept.columns == docs.columns and found and found <= given
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, sf001, odd_docs, no_docs):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     odd = odd_docs.select("doc_id", "text", F.lit(None).cast("string").alias("lang"), "score")
