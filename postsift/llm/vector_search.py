@@ -5,7 +5,9 @@ tree best bin first: a priority queue holds the branches seen so far by their di
 nearest is opened next until enough leaves are visited. How many are enough is calibrated: the
 true neighbours of some queries are found by brute force over all vectors, and the number of visits
 widens until the leaves visited hold the wanted share of them. Neighbouring leaves form shards, so
-a query travels once to each shard and not to each leaf.
+a query travels once to each shard and not to each leaf. It goes to its nearest shard first, then to
+twice as many with each step, and takes along the score that a vector must reach to be among its
+best. So a shard answers with few vectors, and the answers grow with the queries alone.
 
 Inner product becomes distance by one more component that gives all vectors the same length.
 """
@@ -22,8 +24,8 @@ from pyspark.sql import functions as F
 
 BRANCHES = 8
 LEAVES_PER_SHARD = 16
-#: Rows of a shard's score matrix, which bounds a worker's memory.
-QUERIES_AT_ONCE = 256
+#: Rows of a shard's score matrix, and vectors of a shard before it is split, which bound a worker's memory.
+QUERIES_AT_ONCE, SHARD_ROWS = 256, 20_000
 #: Scores that differ by less may be equal but for rounding, and are computed anew.
 ROUNDING = 1e-9
 
@@ -40,14 +42,14 @@ class Tree:
     def bins(self, query: np.ndarray, visits: int) -> list[int]:
         """The first ``visits`` leaves of a query, nearest bin first."""
         waiting, found = [(0.0, 0)], []
-        distance = ((self.centres - query) ** 2).sum(axis=1)
         while waiting and len(found) < visits:
             _, node = heapq.heappop(waiting)
             if self.leaf[node] >= 0:
                 found.append(int(self.leaf[node]))
                 continue
             below = self.children[node]
-            for branch in zip(distance[below].tolist(), below.tolist()):
+            distance = ((self.centres[below] - query) ** 2).sum(axis=1)
+            for branch in zip(distance.tolist(), below.tolist()):
                 heapq.heappush(waiting, branch)
         return found
 
@@ -143,19 +145,26 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
 
     Both inputs have ``vec_id`` (long) and ``embedding``; other columns are ignored. A query is
     never its own neighbour. Vectors that are null, zero or hold null or non-finite components take
-    no part. Equal vectors count by their smallest ids, as no more than ``k`` + 1 can be among the
+    no part, nor do those of another length than most; of several vectors with one id the smallest
+    counts. Equal vectors count by their smallest ids, as no more than ``k`` + 1 can be among the
     nearest. The tree is fitted on up to ``sample_rows`` vectors and calibrated on up to
     ``calibration_queries`` queries, both chosen by a hash of the id.
     """
     def clean(rows: DataFrame) -> DataFrame:
         return rows.select(F.col("vec_id").cast("long").alias("vec_id"),
-                           F.col("embedding").cast("array<double>").alias("embedding")).where(usable(F.col("embedding")))
+                           F.col("embedding").cast("array<double>").alias("embedding")).where(
+            usable(F.col("embedding")) & F.col("vec_id").isNotNull() & (F.size("embedding") == usual)).groupBy(
+            "vec_id").agg(F.min("embedding").alias("embedding"))
 
     spark, schema = vectors.sparkSession, "query_id long, rank int, vec_id long, score double"
+    lengths = vectors.groupBy(F.size("embedding").alias("length")).count().where("length > 0").orderBy(F.desc("count"), "length").first()
+    if lengths is None:
+        return spark.createDataFrame([], schema)
+    usual = lengths.length
     copies = Window.partitionBy("embedding").orderBy("vec_id")
-    stored = clean(vectors).dropDuplicates(["vec_id"]).withColumn("copy", F.row_number().over(copies)).where(
+    stored = clean(vectors).withColumn("copy", F.row_number().over(copies)).where(
         F.col("copy") <= k + 1).drop("copy").checkpoint()
-    asked = clean(queries).dropDuplicates(["vec_id"]).withColumn("vector_key", F.xxhash64("embedding"))
+    asked = clean(queries).withColumn("vector_key", F.xxhash64("embedding"))
     distinct = asked.groupBy("vector_key", "embedding").agg(F.min("vec_id").alias("query")).checkpoint()
     length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda a, v: a + v * v))
     n_rows, longest = stored.agg(F.count("*"), F.max(length)).first()
@@ -176,55 +185,71 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
         "shard", F.expr(f"leaf div {LEAVES_PER_SHARD}"))
     visits = calibrated_visits(filed, distinct, tree, k, recall, calibration_queries)
 
+    sizes = filed.groupBy("shard").agg(F.ceil(F.count("*") / SHARD_ROWS).alias("parts")).checkpoint()
+    parts = {r.shard: r.parts for r in sizes.collect()}
+    filed = filed.join(F.broadcast(sizes), "shard").withColumn("part", F.expr("pmod(xxhash64(vec_id), parts)")).drop("parts")
+
     def route(batches):
         tree = tree_on_workers.value
         for b in batches:
-            rows, shards, leaves = [], [], []
+            rows, shards, part, steps, leaves = [], [], [], [], []
             for row, query in enumerate(as_query(matrix(b["embedding"]))):
                 bins = np.array(tree.bins(query, visits))
-                for shard in np.unique(bins // LEAVES_PER_SHARD):
+                shard, first = np.unique(bins // LEAVES_PER_SHARD, return_index=True)
+                stops = [(s, p) for s in shard[first.argsort()].tolist() for p in range(parts.get(s, 0))]
+                for place, (s, p) in enumerate(stops, 1):
                     rows.append(row)
-                    shards.append(shard)
-                    leaves.append(bins[bins // LEAVES_PER_SHARD == shard])
+                    shards.append(s)
+                    part.append(p)
+                    steps.append(place.bit_length())
+                    leaves.append(bins[bins // LEAVES_PER_SHARD == s])
+            same = pa.array(rows, pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [b["query"].take(pa.array(rows, pa.int64())), b["embedding"].take(pa.array(rows, pa.int64())),
-                 pa.array(leaves, pa.list_(pa.int64())), pa.array(shards, pa.int64())],
-                ["query", "embedding", "leaves", "shard"])
+                [b["query"].take(same), b["embedding"].take(same), pa.array(leaves, pa.list_(pa.int64())),
+                 *(pa.array(c, pa.int64()) for c in (shards, part, steps))],
+                ["query", "embedding", "leaves", "shard", "part", "step"])
 
     def search(asked: pa.Table, held: pa.Table) -> pa.Table:
         rows = [(np.zeros(0, np.int64),) * 2 + (np.zeros(0),)]
         if len(asked) and len(held):
             queries, stored = matrix(asked["embedding"]), matrix(held["embedding"])
             names, ids, leaf = (c.to_numpy() for c in (asked["query"], held["vec_id"], held["leaf"]))
+            least = asked["least"].to_numpy()
+            least = (least - ROUNDING * np.maximum(1.0, np.abs(least)))[:, None]
             bins = asked["leaves"].combine_chunks()
             visited = np.zeros((len(asked), LEAVES_PER_SHARD), bool)
             visited[np.repeat(np.arange(len(asked)), bins.value_lengths().to_numpy()),
                     bins.flatten().to_numpy() % LEAVES_PER_SHARD] = True
             for i in range(0, len(asked), QUERIES_AT_ONCE):
                 some = slice(i, i + QUERIES_AT_ONCE)
-                rough = np.where(visited[some][:, leaf % LEAVES_PER_SHARD], queries[some] @ stored.T, -np.inf)
+                rough = queries[some] @ stored.T
+                rough[~visited[some][:, leaf % LEAVES_PER_SHARD] | (rough < least[some])] = -np.inf
                 for row, near, score in best(rough, queries[some], stored, ids, k + 1):
                     rows.append((np.full(len(near), names[i + row]), near, score))
         return pa.table([np.concatenate(c) for c in zip(*rows)], names=["query", "vec_id", "score"])
 
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    routed = distinct.select("query", "embedding").repartition(tasks, "query").mapInArrow(
-        route, "query long, embedding array<double>, leaves array<long>, shard long")
-    found = routed.groupBy("shard").cogroup(filed.groupBy("shard")).applyInArrow(
-        search, "query long, vec_id long, score double")
-
     def first(rows: DataFrame, key: str, n: int) -> DataFrame:
         order = Window.partitionBy(key).orderBy(F.desc("score"), "vec_id")
         return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
 
-    found = first(found, "query", k + 1).drop("rank")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    routed = distinct.select("query", "embedding").repartition(tasks, "query").mapInArrow(
+        route, "query long, embedding array<double>, leaves array<long>, shard long, part long, step long").checkpoint()
+    found = spark.createDataFrame([], "query long, vec_id long, score double")
+    for step in range(1, (routed.agg(F.max("step")).first()[0] or 0) + 1):
+        # The score of the last of the best, once there are enough.
+        known = found.groupBy("query").agg(F.min("score").alias("least"), F.count("*").alias("n")).where(F.col("n") > k).drop("n")
+        going = routed.where(F.col("step") == step).join(known, "query", "left").fillna(float(np.finfo(float).min), ["least"])
+        new = going.groupBy("shard", "part").cogroup(filed.groupBy("shard", "part")).applyInArrow(
+            search, "query long, vec_id long, score double")
+        found = first(found.unionByName(new), "query", k + 1).drop("rank").checkpoint()
     per_query = asked.join(distinct, ["vector_key", "embedding"]).select(F.col("vec_id").alias("query_id"), "query")
     return first(per_query.join(found, "query").where("vec_id != query_id"), "query_id", k).select(
         "query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
 
 
 def calibrated_visits(filed: DataFrame, queries: DataFrame, tree: Tree, k: int, recall: float, most: int) -> int:
-    """The number of leaves, doubled from one, that hold ``recall`` of some queries' true neighbours."""
+    """The least number of leaves that hold ``recall`` of some queries' true neighbours."""
     some = queries.orderBy(F.xxhash64("query")).limit(most).select("query", "embedding").toArrow()
     if not len(some):
         return 1
@@ -246,7 +271,4 @@ def calibrated_visits(filed: DataFrame, queries: DataFrame, tree: Tree, k: int,
     n_leaves = int(tree.leaf.max()) + 1
     bins = [tree.bins(q, n_leaves) for q in as_query(asked)]
     place = np.array([bins[q].index(leaf) for q, leaf in zip(true["query"].to_pylist(), true["leaf"].to_pylist())])
-    visits = 1
-    while visits < n_leaves and (place < visits).mean() < recall:
-        visits *= 2
-    return min(visits, n_leaves)
+    return int(np.quantile(place, recall, method="higher")) + 1

@@ -93,7 +93,8 @@ def test_search_handles_copies_ties_and_unusable_vectors(spark, odd_docs):
     rng = np.random.default_rng(2)
     vectors = [*rng.normal(size=(1500, 8)) * rng.uniform(0.5, 2, (1500, 1)), *[np.ones(8)] * 60]
     rows = [(i, v.astype("f4").tolist(), "x") for i, v in enumerate(vectors)]
-    rows += [(5000, None, "x"), (5020, [0.0] * 8, "x"), (5040, [float("nan")] + [1.0] * 7, "x"), (5060, [None] + [1.0] * 7, "x")]
+    rows += [(5000, None, "x"), (5020, [0.0] * 8, "x"), (5040, [float("nan")] + [1.0] * 7, "x"), (5060, [None] + [1.0] * 7, "x"),
+             (5080, [1.0] * 9, "x"), (0, [9.0] * 8, "x"), (None, [1.0] * 8, "x")]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, score string")
     got = {}
     for r in vector_search.nearest(table, table.where("vec_id % 20 = 0")).collect():
@@ -110,6 +111,17 @@ def test_search_handles_copies_ties_and_unusable_vectors(spark, odd_docs):
     assert vector_search.nearest(table.limit(0), table).count() == 0
 
 
+def test_search_visits_few_leaves_of_clustered_vectors(spark):
+    rng = np.random.default_rng(5)
+    x = np.repeat(rng.normal(size=(40, 16)) * 9, 100, axis=0) + rng.normal(size=(4000, 16))
+    tree = vector_search.grow(x, 50, float(np.sqrt((x ** 2).sum(axis=1)).max()))
+    filed = spark.createDataFrame([(i, v.tolist(), int(leaf)) for i, (v, leaf) in enumerate(zip(x, tree.leaves_of(tree.lengthened(x))))],
+                                  "vec_id long, embedding array<double>, leaf long")
+    asked = filed.where("vec_id % 40 = 0").withColumnRenamed("vec_id", "query")
+    visits, leaves = vector_search.calibrated_visits(filed, asked, tree, 20, 0.95, 100), int(tree.leaf.max()) + 1
+    assert visits < leaves / 2 and len(tree.bins(vector_search.as_query(x[:1])[0], visits)) == visits
+
+
 def test_search_recall_on_the_embeddings_table(spark, sf001):
     rows = spark.read.parquet(f"{sf001}/embeddings.parquet").orderBy("vec_id").collect()
     ids, x = np.array([r.vec_id for r in rows]), np.array([r.embedding for r in rows])
