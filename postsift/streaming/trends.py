@@ -10,19 +10,19 @@ arrive and counts each post once.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postsift.operators.hashtags import explode_entity_hashtags
-from postsift.operators.posts import distinct_posts
 from postsift.operators.windows import TEN_SECONDS, sort_by_count, stamp_batch, windowed_tag_counts
 from postsift.streaming.common import batch_dir, once_per_post
 
 
-def trend_batch(batch: DataFrame, duration: str = TEN_SECONDS, now=None) -> DataFrame:
-    """One batch's sorted, stamped ``(window_start, window_end, tag, n, emitted_at)``."""
-    posts = distinct_posts(batch, "created_at", "hashtags")
+def trend_batch(posts: DataFrame, duration: str = TEN_SECONDS, now=None) -> DataFrame:
+    """Sorted, stamped ``(window_start, window_end, tag, n, emitted_at)`` of a batch that holds each post once."""
     counts = windowed_tag_counts(posts, duration, with_end=True)
     return sort_by_count(stamp_batch(counts, now))
 
@@ -32,7 +32,8 @@ def start_trend_batches(posts: DataFrame, root: str, checkpoint: str, duration:
                         ) -> StreamingQuery:
     """Write each micro-batch's sorted counts to ``root/batch_id=N``, replaced on retry.
 
-    A post counts in the first batch that delivers it with its hashtags, and in no later one.
+    A post counts in the first batch that delivers it with its hashtags, and in no later one. Without
+    ``now`` each batch carries the time at which it was counted.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         out = trend_batch(batch, duration, now)
@@ -51,10 +52,10 @@ def read_trend_batches(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(root)
 
 
-def total_trends(batches: DataFrame) -> DataFrame:
-    """One row per window and tag: the sum over all batches, with the latest emit time."""
-    return batches.groupBy("window_start", "window_end", "tag").agg(
-        F.sum("n").alias("n"), F.max("emitted_at").alias("emitted_at"))
+def total_trends(batches: DataFrame, now=None) -> DataFrame:
+    """One row per window and tag: the sum over all batches, all with one emit time."""
+    counts = batches.groupBy("window_start", "window_end", "tag").agg(F.sum("n").alias("n"))
+    return stamp_batch(counts, now or dt.datetime.now(dt.UTC))
 
 
 def start_windowed_counts(posts: DataFrame, path: str, checkpoint: str,
@@ -62,10 +63,11 @@ def start_windowed_counts(posts: DataFrame, path: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
     """Append ``(window_start, window_end, tag, n)`` once a window is past the watermark.
 
-    Posts behind the watermark are dropped; a post without hashtags does not
-    advance it.
+    Each post counts once (redeliveries are dropped). Posts behind the watermark are dropped; a post
+    without hashtags does not advance it.
     """
-    uses = explode_entity_hashtags(posts.withWatermark("created_at", lateness), "created_at")
+    tagged = once_per_post(posts.where("exists(hashtags, t -> t is not null)").withWatermark("created_at", lateness))
+    uses = explode_entity_hashtags(tagged, "created_at")
     counts = (uses.groupBy(F.window("created_at", duration).alias("w"), "tag")
               .agg(F.count(F.lit(1)).alias("n"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
