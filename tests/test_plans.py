@@ -39,7 +39,7 @@ def test_capture_does_not_shuffle_posts(spark, sf001):
     assert "EqualTo(lang,en)" in plan
 
 
-@pytest.mark.parametrize("job", [archive_jobs.clean_archive, archive_jobs.harvest_hashtags])
+@pytest.mark.parametrize("job", [archive_jobs.cleaned_lines, archive_jobs.clean_archive, archive_jobs.harvest_hashtags])
 def test_archive_cleaning_has_no_shuffle(spark, sf001, job):
     assert "Exchange" not in _plan(job(spark, sf001))
 
