@@ -18,10 +18,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postsift.llm.elias_fano_trie import OTHER, Trie, build, distinct, restored
+from postsift.llm.staging import spent_shuffles_removed
 from postsift.session import scratch_path
 
 TEXT_END = b""
@@ -39,12 +41,12 @@ def words_of(text: str) -> list[bytes]:
 
 
 def packed(values: np.ndarray) -> bytes:
-    """The numbers' lowest bytes, then their next ones and so on, which compresses well."""
-    return values.reshape(-1, 1).view(np.uint8).T.tobytes()
+    """The numbers' lowest bytes, then their next ones and so on, compressed."""
+    return zstandard.compress(values.reshape(-1, 1).view(np.uint8).T.tobytes(), 1)
 
 
 def unpacked(data: bytes, kind: str, rows: int) -> np.ndarray:
-    parts = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    parts = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
     return np.ascontiguousarray(parts.T).view(kind).reshape(rows, -1)
 
 
@@ -63,6 +65,17 @@ class CorpusTotals:
         return np.where(count > 0, (1 - new) * count / max(1, self.tokens), new)
 
 
+def packed_grams(grams: np.ndarray) -> bytes:
+    """N-grams ordered by their first words, of which only the steps from one to the next are kept."""
+    return packed(np.concatenate([np.diff(grams[:1], prepend=grams.dtype.type(0)), grams[1:]]))
+
+
+def unpacked_grams(data: bytes) -> np.ndarray:
+    grams = unpacked(data, "<u4", 4)
+    grams[0] = np.cumsum(grams[0], dtype=np.uint32)
+    return grams
+
+
 def count_words(block: pa.Table) -> pa.Table:
     """Each word of a block with how often its documents to learn from hold it."""
     counts: Counter = Counter()
@@ -150,7 +163,7 @@ def sent_grams(block: pa.Table, counts: pa.Table, shards: Shards) -> pa.Table:
         learn = np.repeat(rows["learn"].to_numpy(), p.lengths)
         grams = np.concatenate([p.grams, [np.bincount(p.gram[learn], minlength=len(p.shard))]]).astype("<u4")
         shard, starts = np.unique(p.shard, return_index=True)
-        sent += [(s, i, packed(grams[:, start:end]))
+        sent += [(s, i, packed_grams(grams[:, start:end]))
                  for s, start, end in zip(shard.tolist(), starts, np.append(starts[1:], len(p.shard)))]
     shard, piece, grams = zip(*sent)
     return pa.table({"shard": pa.array(shard, pa.int64()), "block": pa.array([block["block"][0].as_py()] * len(sent), pa.int64()),
@@ -159,7 +172,7 @@ def sent_grams(block: pa.Table, counts: pa.Table, shards: Shards) -> pa.Table:
 
 def answers(sent: pa.Table, shards: Shards) -> pa.Table:
     """What a shard's trie says of each piece's n-grams, and the shares it takes of frequent words."""
-    parts = [unpacked(x.as_py(), "<u4", 4) for x in sent["grams"]]
+    parts = [unpacked_grams(x.as_py()) for x in sent["grams"]]
     ends = np.cumsum([p.shape[1] for p in parts])
     rows = np.concatenate(parts, axis=1)
     grams, place = distinct(rows[:3].astype(np.uint64))
@@ -212,12 +225,14 @@ def log_probabilities(docs: DataFrame, learn: Column, block_bytes: int = 16_000_
 
     path = scratch_path(spark, "word-counts")
     one_word, in_part = Window.partitionBy("part", "word"), Window.partitionBy("part").orderBy("word")
-    (blocked.groupBy("block").applyInArrow(count_words, "block long, word binary, n long")
-     .withColumn("part", F.pmod(F.xxhash64("word"), F.lit(WORD_PARTS)))
-     .select("block", "word", F.sum("n").over(one_word).alias("count"),
-             (F.col("block") == F.min("block").over(one_word)).alias("first"),
-             ((F.dense_rank().over(in_part) - 1) * WORD_PARTS + F.col("part")).alias("number"))
-     .write.parquet(path))
+    counts = (
+        blocked.groupBy("block").applyInArrow(count_words, "block long, word binary, n long")
+        .withColumn("part", F.pmod(F.xxhash64("word"), F.lit(WORD_PARTS)))
+        .select("block", "word", F.sum("n").over(one_word).alias("count"),
+                (F.col("block") == F.min("block").over(one_word)).alias("first"),
+                ((F.dense_rank().over(in_part) - 1) * WORD_PARTS + F.col("part")).alias("number")))
+    with spent_shuffles_removed(spark):
+        counts.write.parquet(path)
     counted = spark.read.parquet(path)
     vocabulary = counted.where("first and count > 0")
     totals = CorpusTotals(*(int(x or 0) for x in vocabulary.agg(
@@ -226,12 +241,13 @@ def log_probabilities(docs: DataFrame, learn: Column, block_bytes: int = 16_000_
     shards = Shards.planned(2 * blocks, vocabulary, totals.tokens)
     words = counted.select("block", "word", "count", "number")
     path = scratch_path(spark, "contexts")
-    (blocked.groupBy("block").cogroup(words.groupBy("block"))
-     .applyInArrow(lambda block, counts: sent_grams(block, counts, shards),
-                    "shard long, block long, piece long, grams binary")
-     .groupBy("shard").applyInArrow(lambda sent: answers(sent, shards),
-                                    "block long, piece long, shard long, said binary, frequent long, taken double")
-     .write.parquet(path))
+    sent = blocked.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(
+        lambda block, counts: sent_grams(block, counts, shards), "shard long, block long, piece long, grams binary")
+    said = sent.groupBy("shard").applyInArrow(
+        lambda sent: answers(sent, shards),
+        "block long, piece long, shard long, said binary, frequent long, taken double")
+    with spent_shuffles_removed(spark):
+        said.write.parquet(path)
     answered = spark.read.parquet(path)
     taken = answered.where("frequent is not null").groupBy("frequent").agg(F.sum("taken").alias("taken")).toArrow()
     left = np.ones(len(shards.frequent))
