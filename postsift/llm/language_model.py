@@ -3,23 +3,27 @@
 Words are counted over all documents that may be learned from. A word's own probability is its
 share of the text, less what is set aside for unknown words: the share of words seen once, an
 estimate of how often a new one comes. The one and two words before it correct that: every n-gram
-that occurs at least twice counts, however large the corpus. All counts stay distributed. Documents
-are dealt to blocks of bounded size, and each block gets the counts of the words in it. It sends its
-n-grams to shards by their first word, those after a frequent word also by their second. A shard
+that occurs at least twice counts, however large the corpus. All counts stay distributed. Texts are
+read once, in blocks of bounded size, and kept as places in their block's list of words. A block
+sends its words to parts of the vocabulary, which answer with each word's count and number. It sends
+its n-grams to shards by their first word, those after a frequent word also by their second. A shard
 builds a trie of what all blocks sent and answers each block for the n-grams that it holds.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, count as numbers
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsift.llm.elias_fano_trie import OTHER, Trie, build, distinct, restored
@@ -29,10 +33,6 @@ from postsift.session import scratch_path
 TEXT_END = b""
 #: Words and n-grams that occur less often are in no context.
 LEAST = 2
-#: Words are numbered within so many parts, which their hashes choose.
-WORD_PARTS = 4096
-#: A block's texts are dealt to so many pieces, whose n-grams are handled in turn to bound memory.
-PIECES = 4
 
 
 def words_of(text: str) -> list[bytes]:
@@ -67,27 +67,80 @@ class CorpusTotals:
 
 def packed_grams(grams: np.ndarray) -> bytes:
     """N-grams ordered by their first words, of which only the steps from one to the next are kept."""
-    return packed(np.concatenate([np.diff(grams[:1], prepend=grams.dtype.type(0)), grams[1:]]))
+    return packed(np.concatenate([np.diff(grams[:2], prepend=grams.dtype.type(0)), grams[2:]]))
 
 
 def unpacked_grams(data: bytes) -> np.ndarray:
     grams = unpacked(data, "<u4", 4)
-    grams[0] = np.cumsum(grams[0], dtype=np.uint32)
+    grams[:2] = np.cumsum(grams[:2], axis=1, dtype=np.uint32)
     return grams
 
 
-def count_words(block: pa.Table) -> pa.Table:
-    """Each word of a block with how often its documents to learn from hold it."""
-    counts: Counter = Counter()
-    for text, learn in zip(block["text"], block["learn"]):
-        words = words_of(text.as_py())
-        if learn.as_py():
-            counts.update(words)
-        else:
-            counts.update(dict.fromkeys(words, 0))
-    return pa.table([pa.array([block["block"][0].as_py()] * len(counts), pa.int64()),
-                     pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())],
-                    names=["block", "word", "n"])
+def runs_of_rows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """All rows in tables of about ``size`` bytes of ``text``; a longer text gets its own."""
+    held, room = [], size
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False), dtype=np.int64)
+        start = before = 0
+        while start < len(ends):
+            stop = min(int(np.searchsorted(ends, before + room)) + 1, len(ends))
+            held.append(batch.slice(start, stop - start))
+            room -= ends[stop - 1] - before
+            start, before = stop, ends[stop - 1]
+            if room <= 0:
+                yield pa.Table.from_batches(held)
+                held, room = [], size
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def coded_block(block: int, rows: pa.Table, parts: int) -> pa.RecordBatch:
+    """One row with the documents and their words as places in the block's list, and that list by part."""
+    found: dict[bytes, int] = defaultdict(numbers().__next__)
+    texts = [np.fromiter(map(found.__getitem__, words_of(t.as_py())), np.int32) for t in rows["text"]]
+    lengths, words = np.array([len(t) for t in texts]), np.concatenate(texts)
+    learned = words[np.repeat(rows["learn"].to_numpy(), lengths)]
+    part = np.fromiter((crc32(w) % parts for w in found), np.int64, len(found))
+    order = np.argsort(part, kind="stable")
+    place = np.empty(len(order), "<i4")
+    place[order] = np.arange(len(order))
+    listed, n = np.array([*found], object)[order], np.bincount(learned, minlength=len(found))[order]
+
+    documents = pa.BufferOutputStream()
+    table = rows.select(["doc_id", "learn"]).append_column("n_tokens", pa.array(lengths, pa.int64()))
+    with pa.ipc.new_stream(documents, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_table(table)
+    held, starts = np.unique(part[order], return_index=True)
+    bounds = list(zip(starts, np.append(starts[1:], len(order))))
+    none = [None] * len(held)
+    return pa.record_batch({
+        "block": pa.array([block] * (1 + len(held)), pa.int64()), "part": pa.array([None, *held.tolist()], pa.int64()),
+        "documents": pa.array([documents.getvalue().to_pybytes(), *none], pa.binary()),
+        "learned": pa.array([len(learned), *none], pa.int64()),
+        "words": pa.array([packed(place[words]), *(zstandard.compress(b" ".join(listed[a:b]), 1) for a, b in bounds)], pa.binary()),
+        "n": pa.array([None, *(packed(n[a:b]) for a, b in bounds)], pa.binary())})
+
+
+def numbered_words(lists: pa.Table, parts: int, frequent: float) -> pa.Table:
+    """For each block's words in one part of the vocabulary their count in all blocks and their number.
+
+    Frequent words have low numbers, which take less room. A row without a block tells how many words
+    were learned, how many of them once, and the counts and numbers of those above ``frequent``.
+    """
+    sent = [zstandard.decompress(w.as_py()).split(b" ") for w in lists["words"]]
+    words = pa.array(chain.from_iterable(sent), pa.binary()).dictionary_encode()
+    place = words.indices.to_numpy()
+    count = np.bincount(place, np.concatenate([unpacked(n.as_py(), "<i8", 1)[0] for n in lists["n"]])).astype(np.int64)
+    told = np.stack([count, np.empty_like(count)])
+    told[1, np.argsort(-count, kind="stable")] = np.arange(len(count)) * parts + lists["part"][0].as_py()
+    said = [packed(x) for x in np.split(told[:, place], np.cumsum([len(s) for s in sent])[:-1], axis=1)]
+    none = [None] * len(sent)
+    return pa.table({
+        "block": pa.array([*lists["block"].to_pylist(), None], pa.int64()),
+        "part": pa.array([*lists["part"].to_pylist(), None], pa.int64()),
+        "told": pa.array([*said, packed(told[:, count > frequent])], pa.binary()),
+        "known": pa.array([*none, int((count > 0).sum())], pa.int64()),
+        "once": pa.array([*none, int((count == 1).sum())], pa.int64())})
 
 
 @dataclass
@@ -100,14 +153,13 @@ class Shards:
     parts: np.ndarray
 
     @classmethod
-    def planned(cls, number: int, vocabulary: DataFrame, tokens: int) -> Shards:
-        """Frequent words have over a quarter of a shard's share, so there are at most four a shard."""
-        found = (vocabulary.where(F.col("count") * 4 * number > tokens).select("number", "count")
-                 .orderBy("number").toArrow())
+    def planned(cls, number: int, frequent: list[np.ndarray], tokens: int) -> Shards:
+        """``frequent`` lists counts and numbers of the words with over a quarter of a shard's share."""
+        count, word = np.concatenate([np.zeros((2, 0), np.int64), *frequent], axis=1)
+        order = np.argsort(word)
         # The last entry is above all words, so that a search always ends at one.
-        frequent = np.append(found["number"].to_numpy(), OTHER + 1).astype(np.uint64)
-        count = np.append(found["count"].to_numpy(), 0).astype(np.int64)
-        return cls(number, frequent, count, np.minimum(number, 1 + 4 * number * count // max(1, tokens)))
+        count, word = np.append(count[order], 0), np.append(word[order], OTHER + 1)
+        return cls(number, word.astype(np.uint64), count, np.minimum(number, 1 + 4 * number * count // max(1, tokens)))
 
     def place(self, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each word's place among the frequent ones, and whether it is one."""
@@ -120,21 +172,25 @@ class Shards:
         return (first + second % np.where(frequent, self.parts[at], 1)) % self.number
 
 
-class Piece:
-    """The words of some texts in a row, and the distinct n-grams around them by shard.
+class Block:
+    """A block's documents, the place of each word in its list, and the distinct n-grams by shard.
 
-    ``place`` tells where a word's own number is in ``number``.
+    ``count`` and ``number`` are those of the listed words.
     """
 
-    def __init__(self, texts: pa.ChunkedArray, place: dict[bytes, int], number: np.ndarray, shards: Shards):
-        texts = [np.fromiter(map(place.__getitem__, words_of(t.as_py())), np.int32) for t in texts]
-        self.lengths = np.array([len(t) for t in texts])
-        self.starts = np.cumsum(self.lengths) - self.lengths
-        self.words = np.concatenate(texts)
+    def __init__(self, coded: pa.Table, told: pa.Table, shards: Shards):
+        self.documents = pa.ipc.open_stream(coded["documents"][0].as_py()).read_all()
+        self.words = unpacked(coded["words"][0].as_py(), "<i4", 1)[0]
+        lengths = self.documents["n_tokens"].to_numpy()
+        self.starts = np.cumsum(lengths) - lengths
+        self.count, number = np.concatenate(
+            [unpacked(x.as_py(), "<i8", 2) for x in told.sort_by("part")["told"]], axis=1)
 
+        number = np.where(self.count >= LEAST, number, OTHER).astype(np.uint64)
         word = number[self.words]
         before, after = np.roll(word, 1), np.roll(word, -1)
-        before[self.starts], after[self.starts - 1] = number[place[TEXT_END]], OTHER
+        # The last word of every text is its end, which also stands before the first.
+        before[self.starts], after[self.starts - 1] = word[-1], OTHER
         word[before == OTHER] = OTHER
         after[word == OTHER] = OTHER
         grams, self.gram = distinct(np.stack([before, word, after]))
@@ -146,32 +202,19 @@ class Piece:
         self.gram = moved[self.gram]
 
 
-def pieces(block: pa.Table, counts: pa.Table, shards: Shards) -> Iterator[tuple[int, pa.Table, Piece]]:
-    """The pieces of a block that have rows: their number, rows and words."""
-    place = {w: i for i, w in enumerate(counts["word"].to_pylist())}
-    number = np.where(counts["count"].to_numpy() >= LEAST, counts["number"].to_numpy(), OTHER).astype(np.uint64)
-    for i in range(PIECES):
-        rows = block.filter(pc.equal(block["piece"], i))
-        if len(rows):
-            yield i, rows, Piece(rows["text"], place, number, shards)
-
-
-def sent_grams(block: pa.Table, counts: pa.Table, shards: Shards) -> pa.Table:
-    """For each piece and shard the n-grams and how often the texts to learn from hold them."""
-    sent = []
-    for i, rows, p in pieces(block, counts, shards):
-        learn = np.repeat(rows["learn"].to_numpy(), p.lengths)
-        grams = np.concatenate([p.grams, [np.bincount(p.gram[learn], minlength=len(p.shard))]]).astype("<u4")
-        shard, starts = np.unique(p.shard, return_index=True)
-        sent += [(s, i, packed_grams(grams[:, start:end]))
-                 for s, start, end in zip(shard.tolist(), starts, np.append(starts[1:], len(p.shard)))]
-    shard, piece, grams = zip(*sent)
-    return pa.table({"shard": pa.array(shard, pa.int64()), "block": pa.array([block["block"][0].as_py()] * len(sent), pa.int64()),
-                     "piece": pa.array(piece, pa.int64()), "grams": pa.array(grams, pa.binary())})
+def sent_grams(coded: pa.Table, told: pa.Table, shards: Shards) -> pa.Table:
+    """For each shard a block's n-grams and how often the texts to learn from hold them."""
+    b = Block(coded, told, shards)
+    learn = np.repeat(b.documents["learn"].to_numpy(), b.documents["n_tokens"].to_numpy())
+    grams = np.concatenate([b.grams, [np.bincount(b.gram[learn], minlength=len(b.shard))]]).astype("<u4")
+    shard, starts = np.unique(b.shard, return_index=True)
+    sent = [packed_grams(grams[:, start:end]) for start, end in zip(starts, np.append(starts[1:], len(b.shard)))]
+    return pa.table({"shard": pa.array(shard, pa.int64()), "block": pa.array([coded["block"][0].as_py()] * len(sent), pa.int64()),
+                     "grams": pa.array(sent, pa.binary())})
 
 
 def answers(sent: pa.Table, shards: Shards) -> pa.Table:
-    """What a shard's trie says of each piece's n-grams, and the shares it takes of frequent words."""
+    """What a shard's trie says of each block's n-grams, and the shares it takes of frequent words."""
     parts = [unpacked_grams(x.as_py()) for x in sent["grams"]]
     ends = np.cumsum([p.shape[1] for p in parts])
     rows = np.concatenate(parts, axis=1)
@@ -185,92 +228,89 @@ def answers(sent: pa.Table, shards: Shards) -> pa.Table:
     said = [packed(x) for x in np.split(found, ends[:-1], axis=1)]
     at, frequent = shards.place(firsts)
     at, taken = at[frequent], taken[frequent]
-    return pa.table({**{c: pa.array(sent[c].to_pylist() + [None] * len(at), pa.int64()) for c in ("block", "piece", "shard")},
+    return pa.table({**{c: pa.array(sent[c].to_pylist() + [None] * len(at), pa.int64()) for c in ("block", "shard")},
                      "said": pa.array(said + [None] * len(at), pa.binary()),
                      "frequent": pa.array([None] * len(said) + at.tolist(), pa.int64()),
                      "taken": pa.array([None] * len(said) + taken.tolist(), pa.float64())})
 
 
-def context_log10(p: Piece, said: np.ndarray, left: np.ndarray, shards: Shards, share: np.ndarray) -> np.ndarray:
+def context_log10(b: Block, said: np.ndarray, left: np.ndarray, shards: Shards, share: np.ndarray) -> np.ndarray:
     """Each text's log-probability from its words' contexts and own probabilities.
 
     ``left`` is the weight that the n-grams after each frequent word leave, over all shards.
     """
     pair_share, pair_free, share_after, free_after = restored(np.arange(1 << 16))[said]
-    at, frequent = shards.place(p.grams[0])
+    at, frequent = shards.place(b.grams[0])
     pair_free = np.where(frequent, left[at], pair_free)
     # An n-gram's third word is the next word of the text.
-    longest_share, longest_free = np.roll(share_after[p.gram], 1), np.roll(free_after[p.gram], 1)
-    longest_share[p.starts], longest_free[p.starts] = 0, 1
-    shorter = pair_share[p.gram] + pair_free[p.gram] * share[p.words]
-    return np.add.reduceat(np.log10(longest_share + longest_free * shorter), p.starts)
+    longest_share, longest_free = np.roll(share_after[b.gram], 1), np.roll(free_after[b.gram], 1)
+    longest_share[b.starts], longest_free[b.starts] = 0, 1
+    shorter = pair_share[b.gram] + pair_free[b.gram] * share[b.words]
+    return np.add.reduceat(np.log10(longest_share + longest_free * shorter), b.starts)
 
 
-def log_probabilities(docs: DataFrame, learn: Column, block_bytes: int = 16_000_000) -> DataFrame:
+def log_probabilities(docs: DataFrame, learn: Column, block_bytes: int = 8_000_000) -> DataFrame:
     """Log-probabilities to base 10 of every text, learned from the rows where ``learn`` holds.
 
     Returns ``doc_id``, ``held_out``, ``n_tokens`` (words and the end), ``n_known`` (tokens that the
     learned texts hold), ``train_tokens``, ``base_score`` (word counts plus one) and ``score``.
-    Null texts count as empty: they hold their end only. Repeated rows count and return each; a
-    null ``learn`` means not to learn. Other columns than ``doc_id`` and ``text`` are ignored.
+    Null texts count as empty: they hold their end only. Repeated rows count and return each, and so do
+    rows without ``doc_id``; a null ``learn`` means not to learn. Other columns than ``doc_id`` and
+    ``text`` are ignored.
     """
     spark: SparkSession = docs.sparkSession
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
                         F.coalesce(learn, F.lit(False)).alias("learn"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = size // block_bytes + 1
-    dealt = F.xxhash64("doc_id")
-    blocked = texts.withColumns({"block": F.pmod(dealt, F.lit(blocks)),
-                                 "piece": F.pmod(F.shiftright(dealt, 32), F.lit(PIECES))})
-
-    path = scratch_path(spark, "word-counts")
-    one_word, in_part = Window.partitionBy("part", "word"), Window.partitionBy("part").orderBy("word")
-    counts = (
-        blocked.groupBy("block").applyInArrow(count_words, "block long, word binary, n long")
-        .withColumn("part", F.pmod(F.xxhash64("word"), F.lit(WORD_PARTS)))
-        .select("block", "word", F.sum("n").over(one_word).alias("count"),
-                (F.col("block") == F.min("block").over(one_word)).alias("first"),
-                ((F.dense_rank().over(in_part) - 1) * WORD_PARTS + F.col("part")).alias("number")))
-    with spent_shuffles_removed(spark):
-        counts.write.parquet(path)
-    counted = spark.read.parquet(path)
-    vocabulary = counted.where("first and count > 0")
-    totals = CorpusTotals(*(int(x or 0) for x in vocabulary.agg(
-        F.sum("count"), F.count("*"), F.count_if(F.col("count") == 1)).first()))
-
-    shards = Shards.planned(2 * blocks, vocabulary, totals.tokens)
-    words = counted.select("block", "word", "count", "number")
-    path = scratch_path(spark, "contexts")
-    sent = blocked.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(
-        lambda block, counts: sent_grams(block, counts, shards), "shard long, block long, piece long, grams binary")
-    said = sent.groupBy("shard").applyInArrow(
+    parts = size // (3 * block_bytes) + 1
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 32
+        for i, rows in enumerate(runs_of_rows(batches, block_bytes)):
+            yield coded_block(first + i, rows, parts)
+
+    def written(result: DataFrame, name: str) -> DataFrame:
+        path = scratch_path(spark, name)
+        with spent_shuffles_removed(spark):
+            result.write.parquet(path)
+        return spark.read.parquet(path)
+
+    coded = written(texts.mapInArrow(
+        code, "block long, part long, documents binary, learned long, words binary, n binary"), "coded-texts")
+    blocks = coded.where("part is null").select("block", "documents", "words")
+    tokens = coded.agg(F.sum("learned")).first()[0] or 0
+    vocabulary = written(coded.where("part is not null").select("block", "part", "words", "n").groupBy("part").applyInArrow(
+        lambda lists: numbered_words(lists, parts, tokens / (4 * parts)),
+        "block long, part long, told binary, known long, once long"), "word-counts")
+    totals = CorpusTotals(tokens, *(x or 0 for x in vocabulary.agg(F.sum("known"), F.sum("once")).first()))
+    frequent = vocabulary.where("block is null").select("told").toArrow()["told"]
+    shards = Shards.planned(parts, [unpacked(x.as_py(), "<i8", 2) for x in frequent], tokens)
+
+    words = vocabulary.where("block is not null").select("block", "part", "told")
+    sent = blocks.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(
+        lambda coded, told: sent_grams(coded, told, shards), "shard long, block long, grams binary")
+    answered = written(sent.groupBy("shard").applyInArrow(
         lambda sent: answers(sent, shards),
-        "block long, piece long, shard long, said binary, frequent long, taken double")
-    with spent_shuffles_removed(spark):
-        said.write.parquet(path)
-    answered = spark.read.parquet(path)
+        "block long, shard long, said binary, frequent long, taken double"), "contexts")
     taken = answered.where("frequent is not null").groupBy("frequent").agg(F.sum("taken").alias("taken")).toArrow()
     left = np.ones(len(shards.frequent))
     left[taken["frequent"].to_numpy()] -= taken["taken"].to_numpy()
     left = np.clip(left, 1e-6, 1)
 
-    def score(block: pa.Table, told: pa.Table) -> pa.Table:
-        counts, replies = told.filter(pc.is_valid(told["word"])), told.filter(pc.is_valid(told["said"]))
-        count, scored = counts["count"].to_numpy(), []
-        known, base, share = (count > 0).astype(int), totals.base_log10(count), totals.share(count)
-        for i, rows, p in pieces(block, counts, shards):
-            own = replies.filter(pc.equal(replies["piece"], i)).sort_by("shard")["said"]
-            said = np.concatenate([unpacked(x.as_py(), "<u2", 4) for x in own], axis=1)
-            scored.append(pa.table({
-                "doc_id": rows["doc_id"], "held_out": pc.invert(rows["learn"]), "n_tokens": pa.array(p.lengths, pa.int64()),
-                "n_known": np.add.reduceat(known[p.words], p.starts),
-                "train_tokens": pa.array([totals.tokens] * len(rows), pa.int64()),
-                "base_score": np.add.reduceat(base[p.words], p.starts),
-                "score": context_log10(p, said, left, shards, share)}))
-        return pa.concat_tables(scored)
+    def score(coded: pa.Table, replies: pa.Table) -> pa.Table:
+        b = Block(coded, replies.filter(pc.is_valid(replies["told"])), shards)
+        own = replies.filter(pc.is_valid(replies["said"])).sort_by("shard")["said"]
+        said = np.concatenate([unpacked(x.as_py(), "<u2", 4) for x in own], axis=1)
+        known, base, share = (b.count > 0).astype(int), totals.base_log10(b.count), totals.share(b.count)
+        return pa.table({
+            "doc_id": b.documents["doc_id"], "held_out": pc.invert(b.documents["learn"]),
+            "n_tokens": b.documents["n_tokens"], "n_known": np.add.reduceat(known[b.words], b.starts),
+            "train_tokens": pa.array([totals.tokens] * len(b.starts), pa.int64()),
+            "base_score": np.add.reduceat(base[b.words], b.starts),
+            "score": context_log10(b, said, left, shards, share)})
 
     columns = (f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens long, "
                "n_known long, train_tokens long, base_score double, score double")
-    told = words.unionByName(answered.where("said is not null").select("block", "piece", "shard", "said"),
-                             allowMissingColumns=True)
-    return blocked.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(score, columns)
+    replies = words.unionByName(answered.where("said is not null").select("block", "shard", "said"),
+                                allowMissingColumns=True)
+    return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(score, columns)
