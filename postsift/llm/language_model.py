@@ -249,7 +249,7 @@ def context_log10(b: Block, said: np.ndarray, left: np.ndarray, shards: Shards,
     return np.add.reduceat(np.log10(longest_share + longest_free * shorter), b.starts)
 
 
-def log_probabilities(docs: DataFrame, learn: Column, block_bytes: int = 8_000_000) -> DataFrame:
+def log_probabilities(docs: DataFrame, learn: Column, block_bytes: int = 6_000_000) -> DataFrame:
     """Log-probabilities to base 10 of every text, learned from the rows where ``learn`` holds.
 
     Returns ``doc_id``, ``held_out``, ``n_tokens`` (words and the end), ``n_known`` (tokens that the
@@ -262,7 +262,7 @@ def log_probabilities(docs: DataFrame, learn: Column, block_bytes: int = 8_000_0
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
                         F.coalesce(learn, F.lit(False)).alias("learn"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = size // (3 * block_bytes) + 1
+    parts = size // block_bytes + 1
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
