@@ -10,6 +10,7 @@ shard returns a spanning forest of its links, never all pairs.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
@@ -123,25 +124,35 @@ def shard_keys(max_bits: int, blocks: int) -> list[int]:
     return [m - (1 << 64) if m >> 63 else m for m in found]
 
 
+def whole_shards(batches: Iterator[pa.RecordBatch], rows: int = 1_000_000) -> Iterator[pa.Table]:
+    """Rows that are ordered by ``shard`` in tables of about ``rows``, none of which cuts a shard in two."""
+    held = []
+    for batch in filter(len, batches):
+        shard = batch["shard"].to_numpy()
+        last = int(np.searchsorted(shard, shard[-1]))
+        if last and sum(map(len, held)) + last >= rows:
+            yield pa.Table.from_batches([*held, batch.slice(0, last)])
+            held = []
+            batch = batch.slice(last)
+        held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def links(prints: DataFrame, max_bits: int, blocks: int) -> DataFrame:
-    """Links ``(u, v)`` between the nodes of distinct fingerprints (``fingerprint``, ``node``)."""
-    filed = prints.select("fingerprint", "node", F.explode(F.array(*(
+    """Links ``(u, v)`` between the rows of ``fingerprint``, which are distinct."""
+    filed = prints.select("fingerprint", F.explode(F.array(*(
         F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(mask)))
         for i, mask in enumerate(shard_keys(max_bits, blocks))))).alias("shard"))
 
     def search(batches):
-        batches = list(batches)
-        if not batches:
-            return
-        rows = pa.Table.from_batches(batches)
-        shard, value, node = (rows[c].to_numpy() for c in ("shard", "fingerprint", "node"))
-        order = shard.argsort(kind="stable")
-        shard, node = shard[order], node[order]
-        label = BKForest(shard, value[order].view(np.uint64)).groups(max_bits)
-        linked = np.flatnonzero(label != np.arange(len(label)))
-        yield pa.RecordBatch.from_arrays([pa.array(node[linked]), pa.array(node[label[linked]])], ["u", "v"])
+        for rows in whole_shards(batches):
+            found = rows["fingerprint"].to_numpy()
+            label = BKForest(rows["shard"].to_numpy(), found.view(np.uint64)).groups(max_bits)
+            linked = np.flatnonzero(label != np.arange(len(label)))
+            yield pa.RecordBatch.from_arrays([pa.array(found[linked]), pa.array(found[label[linked]])], ["u", "v"])
 
-    return filed.repartition("shard").mapInArrow(search, "u long, v long")
+    return filed.repartition("shard").sortWithinPartitions("shard").mapInArrow(search, "u long, v long")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3, blocks: int = 5) -> DataFrame:
@@ -149,14 +160,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3,
 
     Documents link where their fingerprints differ in at most ``max_bits`` bits; a component is
     named by its smallest ``doc_id``. Texts that are null or hold no word have fingerprint 0 and
-    link like any other; repeated rows get a row each. Reads ``doc_id`` (an integer) and ``text``.
+    link like any other; repeated rows get a row each. So do rows without ``doc_id``, which link like
+    others; a component in which no row has one has no name. Reads ``doc_id`` (an integer) and ``text``.
     """
     spark: SparkSession = docs.sparkSession
     path = scratch_path(spark, "fingerprints")
     fingerprints(docs, shingle_words).write.parquet(path)
     marked = spark.read.parquet(path)
-    prints = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).checkpoint()
-    found = components(links(prints, max_bits, blocks))
-    named = prints.join(found, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id"))
+    prints = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).checkpoint()
+    linked = components(links(prints, max_bits, blocks)).withColumnRenamed("node", "fingerprint")
+    names = linked.join(prints, "fingerprint").groupBy("component").agg(F.min("first").alias("name"))
+    named = prints.join(linked.join(names, "component"), "fingerprint", "left").select(
+        "fingerprint", F.when(F.isnull("component"), F.col("first")).otherwise(F.col("name")).alias("component_id"))
     return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")

@@ -28,8 +28,11 @@ def ngram_counts(data: bytes, n: int, dims: int) -> np.ndarray:
 
 
 def learning_part(doc_id: Column, parts: int, held_out: int) -> Column:
-    """Whether a document may be learned from: the checksum of its id leaves another remainder."""
-    return F.crc32(doc_id.cast("string").cast("binary")) % parts != held_out
+    """Whether a document may be learned from: the checksum of its id leaves another remainder.
+
+    A document without an id is held out.
+    """
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % parts != held_out, F.lit(False))
 
 
 def sampled(rows: DataFrame, label: str, per_label: int) -> DataFrame:
