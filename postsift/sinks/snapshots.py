@@ -2,8 +2,8 @@
 
 The table is partitioned into hash buckets of ``post_id``. A merge reads only
 the buckets its batch touches, keeps the delivery with the greatest
-``received_at`` per post, stages the result, and replaces just those buckets
-(dynamic partition overwrite). Because "latest wins" is commutative and
+``received_at`` per post, and replaces just those buckets (dynamic partition
+overwrite). Because "latest wins" is commutative and
 idempotent, batches may be applied in any order and any number of times.
 """
 
@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsift.operators.posts import latest_deliveries
-from postsift.session import scratch_path
 
 BUCKETS = 64
 
@@ -30,20 +29,16 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def merge_posts(spark: SparkSession, batch: DataFrame, target: str, buckets: int = BUCKETS) -> None:
     """Merge a batch of deliveries into the table at ``target``."""
-    incoming = latest_deliveries(batch).withColumn("bucket", _bucket(buckets))
     # At most ``buckets`` small integers reach the driver.
-    touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
+    touched = [r["bucket"] for r in batch.select(_bucket(buckets).alias("bucket")).distinct().collect()]
     if not touched:
         return
-    merged = incoming
+    deliveries = batch
     if _exists(spark, target):
         current = spark.read.parquet(target).where(F.col("bucket").isin(touched))
-        both = current.unionByName(incoming.select(*current.columns))
-        merged = latest_deliveries(both.drop("bucket")).withColumn("bucket", _bucket(buckets))
-    # Stage first: a job may not overwrite the partitions it is reading.
-    stage = scratch_path(spark, "merge-stage")
-    merged.write.partitionBy("bucket").parquet(stage)
-    (spark.read.parquet(stage).write.mode("overwrite")
+        deliveries = current.drop("bucket").unionByName(batch)
+    # Spark stages the new partitions itself, and replaces the old ones when all have been read.
+    (latest_deliveries(deliveries).withColumn("bucket", _bucket(buckets)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(target))
 
 
