@@ -1,7 +1,8 @@
 """Phrase tracking: find posts in which all words of a phrase stand next to each other.
 
 A post is looked up only under the rarest word of each phrase, so a phrase costs no more than its
-rarest word occurs; then the neighbouring words are compared.
+rarest word occurs; then the neighbouring words are compared. The phrases go to all executors, so
+that texts stay where they are, however many words they have.
 """
 
 from __future__ import annotations
@@ -30,11 +31,11 @@ def match_phrases(posts: DataFrame, phrases: DataFrame, *keep: str) -> DataFrame
     wanted = phrases.select("phrase_id", words("phrase").alias("words")).where(F.size("words") > 0)
     listed = wanted.select("phrase_id", _in_blanks("words").alias("phrase"), F.explode(F.array_distinct("words")).alias("word"))
     held = posts.select(*keep, words("text").alias("words")).where(F.size("words") > 0)
-    uses = (held.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-            .join(listed.select("word").distinct(), "word", "left_semi"))
+    uses = (held.select(F.explode(F.array_distinct("words")).alias("word"))
+            .join(F.broadcast(listed.select("word").distinct()), "word", "left_semi").groupBy("word").count())
     # A phrase with a word that no post holds can't match.
     rarest = (listed.join(uses, "word", "left").groupBy("phrase_id", "phrase")
               .agg(F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "word")).alias("rarest"))
               .where("rarest.count > 0").select("phrase_id", "phrase", F.col("rarest.word").alias("word")))
     return (held.select(*keep, _in_blanks("words").alias("said"), F.explode(F.array_distinct("words")).alias("word"))
-            .join(rarest, "word").where(F.col("said").contains(F.col("phrase"))).select("phrase_id", *keep))
+            .join(F.broadcast(rarest), "word").where(F.col("said").contains(F.col("phrase"))).select("phrase_id", *keep))
