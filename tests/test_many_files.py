@@ -1,6 +1,7 @@
 """Work on very many files: what is written per folder, and what the driver is spared."""
 
 import glob
+import gzip
 import os
 import tempfile
 
@@ -60,3 +61,21 @@ def test_texts_are_not_shuffled_by_word(spark):
         assert "BroadcastHashJoin" in last_join
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_tasks_list_a_mounted_archive(spark):
+    root = tempfile.mkdtemp(prefix="postsift-mounted-") + "/pre"
+    # Texts made up for the test; one is not valid UTF-8.
+    files = {"-1/part-00000": b"a\n", "-1/part-00001.gz": gzip.compress(b"b\n"), "-1/_SUCCESS": b"", "-2/part-00000": b"\xffc\n",
+             "-2/part-00001": b"", "-2/other": b"d\n"}
+    for path, content in files.items():
+        os.makedirs(os.path.dirname(f"{root}/{path}"), exist_ok=True)
+        with open(f"{root}/{path}", "wb") as f:
+            f.write(content)
+    found = read_whole_files(spark, root)
+    # The driver holds no list of files: the scan starts from one row.
+    assert "Range" in found._jdf.queryExecution().executedPlan().toString()
+    expected = [("pre/-1/part-00000", "a\n"), ("pre/-1/part-00001.gz", "b\n"), ("pre/-2/part-00000", "�c\n"), ("pre/-2/part-00001", "")]
+    assert sorted(map(tuple, found.collect())) == expected
+    # Patterns with alternatives are left to Hadoop, which must agree.
+    assert sorted(map(tuple, read_whole_files(spark, root, "{-1,-2}/part*").collect())) == expected
