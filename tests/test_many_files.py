@@ -9,9 +9,11 @@ import pytest
 
 from postsift.operators.phrases import match_phrases
 from postsift.session import checkpoint_root
+from postsift.sinks import files as sink_files
 from postsift.sinks.snapshots import merge_posts, read_posts
+from postsift.sources import files as source_files
 from postsift.sources.files import read_batch_files, read_whole_files
-from postsift.streaming.capture import read_archive, start_archive
+from postsift.streaming.capture import read_archive, start_archive, with_bucket
 from postsift.streaming.common import drain
 
 
@@ -25,6 +27,24 @@ def test_a_batch_writes_one_file_per_ten_seconds(spark):
     assert [len(glob.glob(f"{d}/*.parquet")) for d in glob.glob(f"{base}/out/bucket=*")] == [1] * 4
 
 
+@pytest.mark.parametrize("mounted", [True, False])
+def test_an_archive_holds_finished_writes_only(spark, monkeypatch, mounted):
+    base = tempfile.mkdtemp(prefix="postsift-finished-")
+    posts = spark.range(40).selectExpr("id AS post_id", "timestamp_seconds(1000000000 + nullif(id, 7)) AS created_at", "'a' AS text")
+    posts.write.parquet(f"{base}/in")
+    if not mounted:
+        monkeypatch.setattr(sink_files, "mounted_folder", lambda *_: None)
+    drain(start_archive(spark.readStream.schema(posts.schema).parquet(f"{base}/in"), f"{base}/out", f"{base}/checkpoint"))
+    # Checksum files would double the files to create.
+    assert not mounted or not glob.glob(f"{base}/out/bucket=*/.*")
+    # As if a second try of the micro-batch had been stopped before it was listed.
+    sink_files.write_small_files(with_bucket(posts), f"{base}/out", "bucket", "batch-0-1")
+    expected = sorted(with_bucket(posts).collect(), key=str)
+    for reader in (source_files.mounted_folder, lambda *_: None):
+        monkeypatch.setattr(source_files, "mounted_folder", reader)
+        assert sorted(read_archive(spark, f"{base}/out").collect(), key=str) == expected
+
+
 @pytest.mark.parametrize("read", [read_whole_files, lambda spark, root: read_batch_files(spark, root, os.listdir(root))])
 def test_no_job_lists_an_archive(spark, read):
     root = tempfile.mkdtemp(prefix="postsift-listing-") + "/pre"
