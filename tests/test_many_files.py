@@ -14,7 +14,7 @@ from postsift.sinks.snapshots import merge_posts, read_posts
 from postsift.sources import files as source_files
 from postsift.sources.files import read_batch_files, read_whole_files
 from postsift.streaming.capture import read_archive, start_archive, with_bucket
-from postsift.streaming.common import drain
+from postsift.streaming.common import drain, once_per_post
 
 
 def test_a_batch_writes_one_file_per_ten_seconds(spark):
@@ -27,6 +27,23 @@ def test_a_batch_writes_one_file_per_ten_seconds(spark):
     assert [len(glob.glob(f"{d}/*.parquet")) for d in glob.glob(f"{base}/out/bucket=*")] == [1] * 4
 
 
+def test_state_files_follow_the_cores(spark):
+    base = tempfile.mkdtemp(prefix="postsift-state-")
+    posts = spark.range(40).selectExpr("id AS post_id", "timestamp_seconds(1000000000 + id) AS created_at", "'a' AS text")
+    posts.write.parquet(f"{base}/in")
+    stream = spark.readStream.schema(posts.schema).parquet(f"{base}/in")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        drain(start_archive(once_per_post(stream), f"{base}/out", f"{base}/checkpoint"))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert read_archive(spark, f"{base}/out").count() == 40
+    partitions = [d for d in os.listdir(f"{base}/checkpoint/state/0") if d.isdigit()]
+    assert len(partitions) == min(50, 2 * spark.sparkContext.defaultParallelism)
+
+
 @pytest.mark.parametrize("mounted", [True, False])
 def test_an_archive_holds_finished_writes_only(spark, monkeypatch, mounted):
     base = tempfile.mkdtemp(prefix="postsift-finished-")
