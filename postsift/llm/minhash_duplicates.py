@@ -6,34 +6,39 @@ all bins are full; from a certain round on all shingles go to one given bin, so
 ends. Two sets agree in a bin with a chance equal to their similarity, and the share of bins they
 agree in strays less from it than that of independent minima.
 
-Bins form bands, and documents that agree in a whole band share a bucket. Within a bucket all
-members are compared with a few hubs, by their full sets. So a large group of copies costs a few
-comparisons for each of its members. Where several components are left in a bucket, its pairs are
-compared if its members are few. Larger buckets are settled by their common set: the shingles of
-more than half the members. Two members differ by as much as
-both differ from it, less twice what these differences share. So the member nearest to the common
-set is similar to all that any member can be similar to without sharing a difference. For the rest
-shared differences are counted. One that very many members share becomes a bucket of its own, of
-at most half the size, and is settled likewise. No link within a bucket is lost.
+Bins form bands, and documents that agree in a whole band share a bucket. Besides its full set, a
+document has a parity map: each shingle flips one bit. Two maps differ in no more bits than their
+sets differ in shingles, so most pairs that are not similar enough are ruled out by their maps alone,
+and no link is. Members of a bucket are compared by their maps, large buckets in blocks.
+
+Of the pairs left, each document first proposes one from another component, and only that is
+checked by full sets. In a crowd of near-copies nearly all of these are links, so the crowd soon is
+one component. In the end all pairs left between different components are checked. So a large group
+costs a few checks for each of its members, and no link within a bucket is lost.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postsift.llm.staging import spent_shuffles_removed
 from postsift.operators.components import components
 from postsift.session import scratch_path
 
 #: Forty bands of seven bins miss two sets of similarity 0.85 twice in ten million times.
 BANDS, BINS_A_BAND = 40, 7
-#: How many members of a bucket all others are compared with.
-HUBS = 4
-#: Most members of a bucket, or sharers of a difference, whose pairs are listed.
-FEW = 100
+#: How often each document proposes one pair before all pairs left are checked.
+PROPOSALS = 2
+#: Members of a bucket that are compared in one block; larger buckets are cut.
+FEW = 1000
+#: Bits of a parity map for each shingle, at least.
+MAP_BITS = 4
 #: Shingles turned to sketches at once, which bounds a worker's memory.
 SHINGLES_AT_ONCE = 200_000
 ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
@@ -121,17 +126,25 @@ def digests(sets: list[np.ndarray]) -> pa.Array:
     return pa.array(np.array([mixed(s ^ ODD[1]).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64))
 
 
+def parity_map(shingles: np.ndarray) -> bytes:
+    """A power of two of bits, each 1 if an odd number of shingles fall on it."""
+    bits = max(64, 1 << (MAP_BITS * len(shingles)).bit_length())
+    places = (shingles & np.uint64(bits - 1)).astype(np.int64)
+    return np.packbits((np.bincount(places, minlength=bits) & 1).astype(bool), bitorder="little").tobytes()
+
+
 def full_sets(docs: DataFrame, text_keys: DataFrame, shingle_words: int) -> DataFrame:
-    """``node`` and ``shingles`` of the sets whose texts are asked for."""
+    """``node``, ``shingles`` and parity ``map`` of the sets whose texts are asked for."""
     def read(batches):
         for b in batches:
             for i in range(0, len(b), 500):
                 sets = [shingles(t, shingle_words) for t in b["text"].slice(i, 500).to_pylist()]
                 yield pa.RecordBatch.from_arrays(
-                    [digests(sets), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["node", "shingles"])
+                    [digests(sets), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
+                     pa.array(map(parity_map, sets), pa.binary())], ["node", "shingles", "map"])
 
     return (docs.select("text", F.xxhash64("text").alias("text_key")).join(text_keys, "text_key", "left_semi").select("text")
-            .mapInArrow(read, "node long, shingles array<long>").dropDuplicates(["node"]))
+            .mapInArrow(read, "node long, shingles array<long>, map binary").dropDuplicates(["node"]))
 
 
 def unsettled(members: DataFrame) -> DataFrame:
@@ -141,26 +154,82 @@ def unsettled(members: DataFrame) -> DataFrame:
     return members.join(several, "bucket")
 
 
-def near_size(percent: int, one: str, other: str) -> Column:
-    """Whether sets of these sizes can be similar enough."""
-    return 100 * F.least(one, other) >= percent * F.greatest(one, other)
-
+def near_pairs(rows: pa.Table, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of rows of one block but different components whose maps don't rule out that they are similar.
 
-def hub_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """Each member with up to ``HUBS`` others of its bucket, unless their sizes differ too much."""
-    slot = F.pmod(F.xxhash64("node"), F.lit(HUBS))
-    first = members.groupBy("bucket", slot.alias("slot")).agg(
-        F.min(F.struct(F.xxhash64("node").alias("place"), "node", "size")).alias("hub")).select("bucket", "hub")
-    return (members.join(first, "bucket").where(near_size(percent, "size", "hub.size") & (F.col("node") != F.col("hub.node")))
-            .select(F.least("node", "hub.node").alias("u"), F.greatest("node", "hub.node").alias("v")).distinct())
-
-
-def all_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different components in buckets of few members."""
-    held = members.groupBy("bucket").agg(F.collect_list(F.struct("node", "size", "component")).alias("held"))
-    return (held.select("held", F.explode("held").alias("one")).select("one", F.explode("held").alias("other"))
-            .where(near_size(percent, "one.size", "other.size") & F.expr("one.node < other.node and one.component != other.component"))
-            .select(F.col("one.node").alias("u"), F.col("other.node").alias("v")).distinct())
+    ``rows`` are sorted by block. No place comes twice on the same side of one answer.
+    """
+    block, size, component = (rows[c].to_numpy() for c in ("block", "size", "component"))
+    maps = rows["map"].to_pylist()
+    length = np.array([len(m) for m in maps])
+    for least in np.unique(length):
+        # Longer maps are folded to the length of the shorter; sets of similar size have similar lengths.
+        place = np.flatnonzero((length >= least) & (percent * length <= 200 * least))
+        bits = np.stack([np.bitwise_xor.reduce(np.frombuffer(maps[i], np.uint64).reshape(-1, least // 8), axis=0) for i in place])
+        for step in range(1, len(place)):
+            one = np.flatnonzero(block[place[step:]] == block[place[:-step]])
+            if not len(one):
+                break
+            a, b = place[one], place[one + step]
+            fits = ((np.minimum(length[a], length[b]) == least) & (component[a] != component[b])
+                    & (100 * np.minimum(size[a], size[b]) >= percent * np.maximum(size[a], size[b])))
+            one, a, b = one[fits], a[fits], b[fits]
+            apart = np.bitwise_count(bits[one] ^ bits[one + step]).sum(axis=1, dtype=np.int64)
+            near = (100 + percent) * apart <= (100 - percent) * (size[a] + size[b])
+            if near.any():
+                yield a[near], b[near]
+
+
+def proposed(rows: pa.Table, percent: int, turn: int) -> Iterator[pa.RecordBatch]:
+    """For each row the near one that comes first in the order of this ``turn``."""
+    node = rows["node"].to_numpy()
+    order = mixed(node.view(np.uint64) ^ ODD[turn % len(ODD)]).view(np.int64)
+    last = np.iinfo(np.int64).max
+    first, chosen = np.full(len(node), last), np.zeros(len(node), np.int64)
+    for a, b in near_pairs(rows, percent):
+        for one, other in ((a, b), (b, a)):
+            better = order[other] < first[one]
+            first[one[better]], chosen[one[better]] = order[other[better]], node[other[better]]
+    some = first < last
+    yield pa.RecordBatch.from_arrays([pa.array(x[some]) for x in (node, chosen, first)], ["u", "v", "place"])
+
+
+def all_left(rows: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
+    """All near pairs."""
+    node = rows["node"].to_numpy()
+    for a, b in near_pairs(rows, percent):
+        yield pa.RecordBatch.from_arrays([pa.array(node[a]), pa.array(node[b]), pa.array(np.zeros(len(a), np.int64))], ["u", "v", "place"])
+
+
+def candidates(members: DataFrame, sets: DataFrame, percent: int, turn: int | None) -> DataFrame:
+    """Pairs (``u``, ``v``) to check: one for each set, or all that are left if ``turn`` is None."""
+    def compare(batches):
+        held = []
+        for b in batches:
+            held.append(b)
+            if held[0]["block"][0] != b["block"][-1]:
+                # The last block may go on in the next batch.
+                rows = pa.Table.from_batches(held)
+                block = rows["block"].to_numpy()
+                whole = int(np.argmax(block == block[-1]))
+                yield from answer(rows.slice(0, whole))
+                held = rows.slice(whole).combine_chunks().to_batches()
+        if held:
+            yield from answer(pa.Table.from_batches(held))
+
+    def answer(rows):
+        return all_left(rows, percent) if turn is None else proposed(rows, percent, turn)
+
+    # A bucket of several parts has a block for every two of them, so a task never holds more than a block.
+    parts = F.ceil(F.col("n") / FEW).cast("int")
+    part = F.pmod(F.xxhash64("node"), parts).cast("int")
+    blocks = (members.withColumn("part", part).withColumn("with", F.explode(F.sequence(F.lit(0), parts - 1)))
+              .select(F.xxhash64("bucket", F.least("part", "with"), F.greatest("part", "with")).alias("block"), "node", "size", "component")
+              .join(sets.select("node", "map"), "node").repartition("block").sortWithinPartitions("block"))
+    pairs = blocks.mapInArrow(compare, "u long, v long, place long")
+    if turn is not None:
+        pairs = pairs.groupBy("u").agg(F.min(F.struct("place", "v")).alias("first")).select("u", F.col("first.v").alias("v"))
+    return pairs.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
 
 
 def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -171,62 +240,24 @@ def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * common >= percent * (F.size("one") + F.size("other") - common)).select("u", "v")
 
 
-def differences(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``members`` with what tells each from its bucket's common set, and their ``excess``.
-
-    Two members that share no difference are similar enough if their excesses add up to 0 or less.
-    """
-    held = members.select("bucket", "node").join(sets, "node")
-    half = members.groupBy("bucket").agg((F.count("*") / 2).alias("half"))
-    common = (held.select("bucket", F.explode("shingles").alias("shingle")).groupBy("bucket", "shingle").count()
-              .join(half, "bucket").where("count > half").groupBy("bucket").agg(F.collect_list("shingle").alias("common")))
-    own, shared = F.col("shingles"), F.coalesce("common", F.array().cast("array<long>"))
-    return (members.join(sets, "node").join(common, "bucket", "left")
-            .withColumn("apart", F.concat(F.array_except(own, shared), F.array_except(shared, own)))
-            .withColumn("excess", (100 + percent) * F.size("apart") - (100 - percent) * F.col("size"))
-            .select("bucket", "node", "size", "component", "apart", "excess"))
-
-
 def linked(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``node`` and ``component`` of the sets that have links.
 
-    ``members`` lists the sets in each bucket (``bucket``, ``node`` and ``size``) and ``sets`` their
-    ``shingles``.
+    ``members`` lists the sets in each bucket that holds several (``bucket``, ``node``, ``size``,
+    ``component`` and their number ``n``), and ``sets`` their ``shingles`` and ``map``.
     """
-    def open_buckets(members: DataFrame) -> DataFrame:
-        return unsettled(members.select("bucket", "node", "size").join(found, "node", "left").withColumn(
-            "component", F.coalesce("component", "node"))).checkpoint()
-
-    def joined(links: DataFrame) -> DataFrame:
-        return components(links.unionByName(found.select(F.col("node").alias("u"), F.col("component").alias("v"))))
-
-    found = components(similar(hub_pairs(members, percent), sets, percent))
-    members = open_buckets(members)
-    found = joined(similar(all_pairs(members.where(F.col("n") <= FEW), percent), sets, percent))
-    members = open_buckets(members.where(F.col("n") > FEW))
-    while not members.isEmpty():
-        apart = differences(members, sets, percent).checkpoint()
-        nearest = apart.groupBy("bucket").agg(F.min(F.struct("excess", "node")).alias("nearest"))
-        near = apart.join(nearest, "bucket").where("excess + nearest.excess <= 0 and node != nearest.node").select(
-            F.col("node").alias("u"), F.col("nearest.node").alias("v"))
-        filed = unsettled(apart.select(F.explode("apart").alias("difference"), "bucket", "node", "size", "component", "excess")
-                          .withColumnRenamed("bucket", "within").withColumn("bucket", F.xxhash64("within", "difference"))).checkpoint()
-        found = joined(near.unionByName(counted(filed.where(F.col("n") <= FEW), percent)))
-        members = open_buckets(filed.where(F.col("n") > FEW))
+    found = None
+    for turn in [*range(PROPOSALS), None]:
+        links = similar(candidates(members, sets, percent, turn), sets, percent)
+        if found is not None:
+            links = links.unionByName(found.select(F.col("node").alias("u"), F.col("component").alias("v")))
+        found = components(links)
+        if turn is not None:
+            members = unsettled(members.select("bucket", "node", "size").join(found, "node", "left").withColumn(
+                "component", F.coalesce("component", "node"))).checkpoint()
     return found
 
 
-def counted(filed: DataFrame, percent: int) -> DataFrame:
-    """Pairs (``u``, ``v``) of different components that share enough differences for their excesses."""
-    member = F.struct("node", "component", "excess")
-    pairs = (filed.groupBy("within", "bucket").agg(F.collect_list(member).alias("held"))
-             .select("within", "held", F.explode("held").alias("one")).select("within", "one", F.explode("held").alias("other"))
-             .where("one.node < other.node and one.component != other.component"))
-    return (pairs.groupBy("within", F.col("one.node").alias("u"), F.col("other.node").alias("v"))
-            .agg(F.count("*").alias("n"), F.first(F.col("one.excess") + F.col("other.excess")).alias("excess"))
-            .where(F.col("excess") <= 2 * (100 + percent) * F.col("n")).select("u", "v"))
-
-
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
 
@@ -241,14 +272,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     path, keys_path = scratch_path(spark, "sketches"), scratch_path(spark, "text-keys")
     # Smaller sets are similar enough only if they are equal.
     least = next((n for n in range(1, 100) if 100 * n >= percent * (n + 1)), 100)
-    marked(docs, shingle_words, least).write.parquet(path)
-    rows = spark.read.parquet(path)
-    filed = rows.dropDuplicates(["node"]).select("node", "size", F.explode("buckets").alias("bucket"))
-    members = unsettled(filed.withColumn("component", F.col("node"))).checkpoint()
-    # One text of each set that shares a bucket; written, so that Spark knows how few they are.
-    (rows.groupBy("node").agg(F.min("text_key").alias("text_key"))
-     .join(members.select("node").distinct(), "node", "left_semi").select("text_key").write.parquet(keys_path))
-    found = linked(members, full_sets(docs, spark.read.parquet(keys_path), shingle_words).checkpoint(), percent)
+    with spent_shuffles_removed(spark):
+        marked(docs, shingle_words, least).write.parquet(path)
+        rows = spark.read.parquet(path)
+        filed = rows.dropDuplicates(["node"]).select("node", "size", F.explode("buckets").alias("bucket"))
+        members = unsettled(filed.withColumn("component", F.col("node"))).checkpoint()
+        # One text of each set that shares a bucket; written, so that Spark knows how few they are.
+        (rows.groupBy("node").agg(F.min("text_key").alias("text_key"))
+         .join(members.select("node").distinct(), "node", "left_semi").select("text_key").write.parquet(keys_path))
+        found = linked(members, full_sets(docs, spark.read.parquet(keys_path), shingle_words).checkpoint(), percent)
     named = (rows.where("size > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(found, "node", "left")
              .withColumn("component", F.coalesce("component", "node")))
     least_id = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))

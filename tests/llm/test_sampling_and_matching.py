@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from postsift.llm import importance_resampling, lexical_search, minhash_duplicates, queries
@@ -140,6 +141,32 @@ def test_duplicates_match_brute_force(spark, odd_docs, no_docs, monkeypatch):
     assert minhash_duplicates.near_duplicates(no_docs).count() == 0
 
 
+def test_a_crowd_of_near_copies_costs_few_checks(spark, monkeypatch):
+    # Made-up texts: many copies with edits of one text, some just too different from all others.
+    rng = random.Random(5)
+    texts = [" ".join(f"e{rng.random()}" if rng.random() < rate else f"w{i}" for i in range(150)) for rate in [0.01, 0.02, 0.03, 0.05] * 75]
+    checked, similar = [], minhash_duplicates.similar
+
+    def counting(pairs, *others):
+        checked.append(pairs.count())
+        return similar(pairs, *others)
+
+    monkeypatch.setattr(minhash_duplicates, "similar", counting)
+    check_duplicates(spark, texts, 3, 85)
+    assert 0 < sum(checked) < 5 * len(texts)
+
+
+def test_parity_maps_rule_out_no_link():
+    rng = np.random.default_rng(6)
+    for size in (8, 15, 16, 17, 100, 3000):
+        one = np.unique(rng.integers(0, 2 ** 63, size).astype(np.uint64))
+        # The least similar set that still links, larger by its own shingles.
+        other = np.concatenate([one, rng.integers(0, 2 ** 63, size * 15 // 85).astype(np.uint64)])
+        rows = pa.table({"block": [1, 1], "component": [1, 2], "size": [len(one), len(other)],
+                         "map": [minhash_duplicates.parity_map(s) for s in (one, other)]})
+        assert [(a.tolist(), b.tolist()) for a, b in minhash_duplicates.near_pairs(rows, 85)] == [([0], [1])]
+
+
 def test_duplicates_without_or_with_shared_ids(spark):
     a, b, c = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
     docs = spark.createDataFrame([(1, a), (None, a), (1, b), (None, c), (None, None)], "doc_id long, text string")
